@@ -8,7 +8,7 @@ its own earlier output instead of doubling it.  A failing write job commits
 nothing, so a step is all or nothing.  A run log table records finished
 steps, so a resumed run starts at the first unfinished one.
 
-Runs follow the reference job: load both staging tables, then build
+A run loads both staging tables, then builds
 songplays, users, songs, artists and times in that order, each step reading
 the *whole* staging tables (so a rerun without reset appends again).
 """
@@ -91,6 +91,25 @@ class Warehouse:
         finally:
             self.spark.catalog.dropTempView(view)
 
+    def create_side_table(self, name: str, ddl: str) -> None:
+        """A table outside the seven (quarantine, ledgers), partitioned by batch."""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({ddl}, `{BATCH}` STRING) "
+            f"USING parquet PARTITIONED BY (`{BATCH}`)"
+        )
+
+    def write_side(self, name: str, df: DataFrame, batch: str) -> None:
+        """Replace batch ``batch`` of a side table with ``df`` (by column position)."""
+        view = f"_cadenza_rows_{uuid.uuid4().hex[:10]}"
+        df.createOrReplaceTempView(view)
+        try:
+            self.spark.sql(
+                f"INSERT OVERWRITE TABLE {self.qualified(name)} PARTITION (`{BATCH}` = '{batch}') "
+                f"SELECT * FROM `{view}`"
+            )
+        finally:
+            self.spark.catalog.dropTempView(view)
+
     def record_step(self, run_id: str, step: str) -> None:
         self.spark.sql(
             f"INSERT INTO {self.qualified(RUN_LOG)} VALUES ('{run_id}', '{step}', current_timestamp())"
@@ -151,11 +170,13 @@ def run_steps(
     steps: dict[str, Callable[[], None]],
     run_id: str,
     stop_before: Callable[[str], None] | None = None,
+    stop_after: Callable[[str], None] | None = None,
 ) -> None:
     """Run the steps not yet finished for ``run_id``, recording each one.
 
-    ``stop_before`` is called with each step name before it runs; it may raise
-    to interrupt the run.
+    ``stop_before`` and ``stop_after`` are called with each step name before
+    the step runs and after its write commits (before it is recorded); either
+    may raise to interrupt the run, as a crash would.
     """
     done = wh.finished_steps(run_id)
     for name, step in steps.items():
@@ -164,6 +185,8 @@ def run_steps(
         if stop_before is not None:
             stop_before(name)
         step()
+        if stop_after is not None:
+            stop_after(name)
         wh.record_step(run_id, name)
 
 
@@ -185,6 +208,7 @@ def full_load(
     catalog: DataFrame,
     run_id: str | None = None,
     stop_before: Callable[[str], None] | None = None,
+    stop_after: Callable[[str], None] | None = None,
 ) -> str:
     """Load both staging tables, then build the five star tables (no reset).
 
@@ -193,5 +217,5 @@ def full_load(
     """
     run_id = run_id or uuid.uuid4().hex
     steps = {**_staging_steps(wh, events, catalog, run_id), **_star_steps(wh, run_id)}
-    run_steps(wh, steps, run_id, stop_before)
+    run_steps(wh, steps, run_id, stop_before, stop_after)
     return run_id
