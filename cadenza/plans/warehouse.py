@@ -81,15 +81,21 @@ class Warehouse:
         """Write ``df`` as batch ``batch`` of table ``name``, by column position."""
         spec = schemas.SPECS[name]
         rows = guards.conform(df, spec, checked=checked)
+        self._overwrite_batch(name, rows, batch)
+
+    def _overwrite_batch(self, name: str, rows: DataFrame, batch: str) -> None:
+        # The statement runs in the rows' own session: inside foreachBatch that
+        # is a clone of this warehouse's session, holding the temporary view.
+        session = rows.sparkSession
         view = f"_cadenza_rows_{uuid.uuid4().hex[:10]}"
         rows.createOrReplaceTempView(view)
         try:
-            self.spark.sql(
+            session.sql(
                 f"INSERT OVERWRITE TABLE {self.qualified(name)} PARTITION (`{BATCH}` = '{batch}') "
                 f"SELECT * FROM `{view}`"
             )
         finally:
-            self.spark.catalog.dropTempView(view)
+            session.catalog.dropTempView(view)
 
     def create_side_table(self, name: str, ddl: str) -> None:
         """A table outside the seven (quarantine, ledgers), partitioned by batch."""
@@ -100,15 +106,7 @@ class Warehouse:
 
     def write_side(self, name: str, df: DataFrame, batch: str) -> None:
         """Replace batch ``batch`` of a side table with ``df`` (by column position)."""
-        view = f"_cadenza_rows_{uuid.uuid4().hex[:10]}"
-        df.createOrReplaceTempView(view)
-        try:
-            self.spark.sql(
-                f"INSERT OVERWRITE TABLE {self.qualified(name)} PARTITION (`{BATCH}` = '{batch}') "
-                f"SELECT * FROM `{view}`"
-            )
-        finally:
-            self.spark.catalog.dropTempView(view)
+        self._overwrite_batch(name, df, batch)
 
     def record_step(self, run_id: str, step: str) -> None:
         self.spark.sql(
