@@ -131,7 +131,9 @@ def top_artists_per_location(events: DataFrame, n: int = 3) -> DataFrame:
 
 
 def weekly_retention_cohorts(events: DataFrame) -> DataFrame:
-    week = F.date_trunc("week", ms_to_timestamp("ts")).cast("date")
+    day = utc_day("ts")
+    # Monday of the week, on dates alone (no time zone involved).
+    week = F.date_sub(day, F.pmod(F.dayofweek(day) + F.lit(5), F.lit(7)))
     weeks = (
         plays(events)
         .where(F.col("userId").isNotNull() & F.col("ts").isNotNull())

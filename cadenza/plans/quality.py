@@ -134,7 +134,8 @@ def orphan_keys(star: dict[str, DataFrame]) -> DataFrame:
         ("users", F.col("user_id").cast("string"), F.col("user_id")),
         ("songs", F.col("song_id"), F.col("song_id")),
         ("artists", F.col("artist_id"), F.col("artist_id")),
-        ("times", F.date_format("start_time", "yyyy-MM-dd HH:mm:ss"), F.date_format("start_time", "yyyy-MM-dd HH:mm:ss")),
+        # A zone-free timestamp casts to 'yyyy-MM-dd HH:mm:ss' text without a zone.
+        ("times", F.col("start_time").cast("string"), F.col("start_time").cast("string")),
     ]
     parts = []
     for dim, fact_key, dim_key in specs:

@@ -13,20 +13,25 @@ from pyspark.sql import functions as F
 
 
 def read_bodies(spark: SparkSession, prefix: str, pattern: str | None = None) -> DataFrame:
-    reader = spark.read.option("recursiveFileLookup", "true").option("wholetext", "true")
+    reader = spark.read.option("recursiveFileLookup", "true")
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
-    df = reader.text(prefix)
+    df = reader.text(prefix, wholetext=True)
     return df.select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("body"))
 
 
 def read_lines(spark: SparkSession, prefix: str, pattern: str | None = None) -> DataFrame:
-    pieces = F.split(F.col("body"), r"\r?\n")
-    exploded = read_bodies(spark, prefix, pattern).select(
-        "file_path", F.size(pieces).alias("n"), F.posexplode(pieces).alias("pos", "line")
+    pieces = read_bodies(spark, prefix, pattern).select(
+        "file_path", F.split(F.col("body"), r"\r?\n").alias("pieces")
     )
     # A final newline leaves one empty piece after it that is not a line.
-    trailing = (F.col("pos") == F.col("n") - 1) & (F.col("line") == "")
-    return exploded.where(~trailing).select(
+    last = F.element_at("pieces", -1)
+    lines = pieces.select(
+        "file_path",
+        F.when((F.size("pieces") > 1) & (last == ""), F.slice("pieces", 1, F.size("pieces") - 1))
+        .otherwise(F.col("pieces"))
+        .alias("lines"),
+    )
+    return lines.select("file_path", F.posexplode("lines").alias("pos", "line")).select(
         "file_path", (F.col("pos") + 1).cast("int").alias("line_no"), "line"
     )
