@@ -15,7 +15,9 @@ cut with reliable checkpoints in the cluster's checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.mllib.linalg.distributed import CoordinateMatrix, MatrixEntry
+import numpy as np
+from pyspark.mllib.linalg import SparseMatrix
+from pyspark.mllib.linalg.distributed import BlockMatrix
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,10 @@ from cadenza.session import ensure_checkpoint_dir
 BLOCK = 1024
 
 
+def _padded(n: int) -> int:
+    return max(1, -(-n // BLOCK)) * BLOCK
+
+
 def dense_index(df: DataFrame, col: str, name: str) -> DataFrame:
     """Distinct values of ``col`` numbered 0..n-1, computed distributed."""
     spark = df.sparkSession
@@ -44,12 +50,50 @@ def cooccurrence(pairs: DataFrame, group: str, item: str, min_count: int) -> Dat
     items = dense_index(links, item, "j")
     groups = dense_index(links, group, "i")
     coords = links.join(items, item).join(groups, group).select("i", "j")
-    entries = coords.rdd.map(lambda r: MatrixEntry(r[0], r[1], 1.0))
-    a = CoordinateMatrix(entries).toBlockMatrix(BLOCK, BLOCK).cache()
+    # One row per (block row, block column) holding its local coordinates, so
+    # Python builds one sparse matrix per block rather than one object per cell.
+    per_block = coords.groupBy(
+        F.floor(F.col("i") / BLOCK).cast("int").alias("bi"), F.floor(F.col("j") / BLOCK).cast("int").alias("bj")
+    ).agg(F.collect_list(F.col("i") % BLOCK).alias("r"), F.collect_list(F.col("j") % BLOCK).alias("c"))
+    n_groups = groups.count()
+    n_items = items.count()
+    block = BLOCK
+
+    def sparse_block(row):
+        # Defined here so Spark ships it by value to the Python workers.
+        r = np.asarray(row.r, dtype=np.int64)
+        c = np.asarray(row.c, dtype=np.int64)
+        order = np.lexsort((r, c))
+        r, c = r[order], c[order]
+        col_ptrs = np.searchsorted(c, np.arange(block + 1))
+        return (row.bi, row.bj), SparseMatrix(block, block, col_ptrs, r, np.ones(len(r)))
+
+    a = BlockMatrix(
+        per_block.rdd.map(sparse_block),
+        BLOCK,
+        BLOCK,
+        _padded(n_groups),
+        _padded(n_items),
+    ).cache()
     gram = a.transpose().multiply(a)
-    counts = gram.toCoordinateMatrix().entries.filter(lambda e: e.i < e.j and e.value >= min_count)
+    threshold = float(min_count)
+
+    def strong_cells(block):
+        # Only cells at or above the threshold, upper triangle, leave the JVM.
+        (bi, bj), mat = block
+        if bi > bj:
+            return []
+        arr = mat.toArray()
+        rows, cols = np.nonzero(arr >= threshold)
+        out = []
+        for r, c in zip(rows.tolist(), cols.tolist()):
+            i, j = bi * BLOCK + r, bj * BLOCK + c
+            if i < j:
+                out.append((i, j, int(round(arr[r, c]))))
+        return out
+
     spark = pairs.sparkSession
-    out = spark.createDataFrame(counts.map(lambda e: (int(e.i), int(e.j), int(round(e.value)))), "ja long, jb long, n long")
+    out = spark.createDataFrame(gram.blocks.flatMap(strong_cells), "ja long, jb long, n long")
     ia = items.select(F.col(item).alias("item_a"), F.col("j").alias("ja"))
     ib = items.select(F.col(item).alias("item_b"), F.col("j").alias("jb"))
     named = out.join(ia, "ja").join(ib, "jb").select("item_a", "item_b", "n")

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,9 +62,12 @@ class LogIngest:
         new_files = lookup_join(files, done, ["file_path"], ["done_path"], how="left_anti").checkpoint()
         new = lookup_join(raw_lines, new_files.withColumnRenamed("file_path", "new_path"),
                           ["file_path"], ["new_path"], how="left_semi")
-        parsed = jsonlog.parse_log_lines(new, paths)
-        self.wh.write_side(LINES, jsonlog.good_rows(parsed), run_id)
-        self.wh.write_side(QUARANTINE, jsonlog.bad_rows(parsed), run_id)
+        parsed = jsonlog.parse_log_lines(new, paths).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self.wh.write_side(LINES, jsonlog.good_rows(parsed), run_id)
+            self.wh.write_side(QUARANTINE, jsonlog.bad_rows(parsed), run_id)
+        finally:
+            parsed.unpersist()
         self.wh.write_side(LEDGER, new_files, run_id)
         if stop_before_commit:
             raise StopRequested(f"run {run_id} stopped before its commit")
