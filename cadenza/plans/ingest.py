@@ -39,8 +39,9 @@ class LogIngest:
         wh.spark.sql(f"CREATE TABLE IF NOT EXISTS {wh.qualified(COMMITS)} (run_id STRING) USING parquet")
 
     def _committed(self, name: str) -> DataFrame:
-        runs = self.wh.spark.table(self.wh.qualified(COMMITS)).select(F.col("run_id").alias(BATCH)).distinct()
-        return self.wh.spark.table(self.wh.qualified(name)).join(F.broadcast(runs), BATCH, "left_semi").drop(BATCH)
+        runs = self.wh.spark.table(self.wh.qualified(COMMITS)).select(F.col("run_id").alias("_run")).distinct()
+        rows = self.wh.spark.table(self.wh.qualified(name))
+        return lookup_join(rows, runs, [BATCH], ["_run"], how="left_semi").drop(BATCH)
 
     def loaded_files(self) -> DataFrame:
         return self._committed(LEDGER)

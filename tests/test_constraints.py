@@ -24,6 +24,7 @@ def _log(spark, **kw):
 
 
 def test_null_name_fails_users_and_appends_nothing(spark, wh):
+    # A made-up signed-in row without a first name.
     bad = _log(spark, userId=7, firstName=None, lastName="Moss", level="free", page="Home", ts=1)
     with pytest.raises(PySparkException):
         wh.append("users", star.build_users(bad), "b1")

@@ -57,6 +57,7 @@ def test_bad_lines_are_quarantined_with_reason(spark, line, reason):
 
 
 def test_lenient_values(spark):
+    # Made-up log lines for the test.
     texts = [
         '{"userId": "39", "length": "", "ts": "1541105830796", "UserId": 5, "extra": true}',
         "   ",
@@ -76,12 +77,14 @@ def test_strict_load_fails_on_any_bad_line(spark):
 
 
 def test_coercion_failures_report_raw_values(spark):
+    # Made-up bad values for the test.
     lines = _lines(spark, ['{"userId": "u1x", "gender": "female", "sessionId": 3000000000}', '{"ts": 1, "ts": 2}'])
     got = {(r.column_name, r.raw_value) for r in jsonlog.coercion_failures(lines, PATHS).collect()}
     assert got == {("userId", "u1x"), ("gender", "female"), ("sessionId", "3000000000")}
 
 
 def test_catalog_file_forms(spark):
+    # Made-up catalog files for the test, one cut off and one with a repeated key.
     good = json.dumps({"num_songs": 1, "artist_id": "AR1", "artist_name": "A", "song_id": "SO1", "title": "T",
                        "duration": 1.5, "year": "2001"})
     pretty = json.dumps({"song_id": "SO2", "title": "U", "year": 0}, indent=2)
