@@ -179,6 +179,25 @@ def canonical_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.canonical_artists(tables.song_catalog(spark, data_dir))
 
 
+def artist_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly listeners per artist name and the share who return the next month."""
+    return A.artist_retention(_log(spark, data_dir))
+
+
+def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the catalog's songs played in each month."""
+    events, catalog = staging(spark, data_dir)
+    return A.catalog_coverage(star.songplay_rows(events, catalog), catalog)
+
+
+CATALOG_COVERAGE_SQL = f"""WITH {STAR_SQL}
+SELECT CAST(year(start_time) AS INTEGER) AS year, CAST(month(start_time) AS INTEGER) AS month,
+       COUNT(DISTINCT song_id) AS played_songs,
+       (SELECT COUNT(DISTINCT song_id) FROM song_catalog) AS catalog_songs,
+       COUNT(DISTINCT song_id) / (SELECT COUNT(DISTINCT song_id) FROM song_catalog) AS coverage
+FROM songplays WHERE song_id IS NOT NULL AND start_time IS NOT NULL GROUP BY 1, 2"""
+
+
 TOP_SONGS_PER_MONTH_SQL = f"""WITH {STAR_SQL}
 SELECT CAST(year AS INTEGER) AS year, CAST(month AS INTEGER) AS month, CAST(rank AS INTEGER) AS rank, song_id, plays FROM (
   SELECT year(start_time) AS year, month(start_time) AS month, song_id, COUNT(*) AS plays,

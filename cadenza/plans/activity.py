@@ -623,6 +623,59 @@ def session_windows(events: DataFrame, gap_ms: int = 1_800_000) -> DataFrame:
     )
 
 
+def artist_retention(events: DataFrame) -> DataFrame:
+    """Per artist and month: listeners, and how many play the artist again next month.
+
+    Works on distinct (artist, account, month) triples, so the join that finds
+    next-month listeners pairs one row per listener-month, keyed by artist and
+    account together (a popular artist's listeners spread over many tasks).
+    """
+    t = ms_to_timestamp("ts")
+    months = (
+        plays(events)
+        .where(F.col("artist").isNotNull() & F.col("userId").isNotNull() & F.col("ts").isNotNull())
+        .select("artist", "userId", (F.year(t) * 12 + F.month(t) - 1).alias("idx"))
+        .distinct()
+    )
+    later = months.select(
+        F.col("artist").alias("n_artist"), F.col("userId").alias("n_user"), (F.col("idx") - 1).alias("n_idx")
+    )
+    flagged = months.join(
+        later,
+        (months["artist"] == later["n_artist"]) & (months["userId"] == later["n_user"]) & (months["idx"] == later["n_idx"]),
+        "left",
+    )
+    out = flagged.groupBy("artist", "idx").agg(
+        F.count("*").alias("listeners"), F.count("n_user").alias("retained")
+    )
+    return out.select(
+        "artist",
+        (F.floor(F.col("idx") / 12)).cast("int").alias("year"),
+        (F.col("idx") % 12 + 1).cast("int").alias("month"),
+        "listeners",
+        "retained",
+        (F.col("retained") / F.col("listeners")).alias("retention"),
+    )
+
+
+def catalog_coverage(songplays: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per month with matched plays: distinct catalog songs played and their share of the catalog."""
+    # The catalog size is one number, computed first and used as a literal.
+    size = catalog.where(F.col("song_id").isNotNull()).select("song_id").distinct().count()
+    played = (
+        songplays.where(F.col("song_id").isNotNull() & F.col("start_time").isNotNull())
+        .groupBy(F.year("start_time").alias("year"), F.month("start_time").alias("month"))
+        .agg(F.count_distinct("song_id").alias("played_songs"))
+    )
+    return played.select(
+        "year",
+        "month",
+        "played_songs",
+        F.lit(size).cast("long").alias("catalog_songs"),
+        (F.col("played_songs") / F.lit(size)).alias("coverage"),
+    )
+
+
 # Reference SQL (DuckDB) over the raw tables, one statement per job above.
 # `T(ts)` in comments means make_timestamp(ts * 1000): epoch ms as a timestamp.
 DAILY_ACTIVE_USERS_SQL = """
@@ -829,3 +882,11 @@ s AS (SELECT *, max(op) OVER (PARTITION BY userId ORDER BY ts ROWS UNBOUNDED PRE
 SELECT userId AS user_id, make_timestamp(ws * 1000) AS window_start, make_timestamp(max(ts) * 1000) AS window_end,
        COUNT(*) AS events, COUNT(*) FILTER (WHERE page = 'NextSong') AS plays
 FROM s GROUP BY userId, ws"""
+
+ARTIST_RETENTION_SQL = """
+WITH m AS (SELECT DISTINCT artist, userId, year(make_timestamp(ts * 1000)) * 12 + month(make_timestamp(ts * 1000)) - 1 AS idx
+           FROM event_log WHERE page = 'NextSong' AND artist IS NOT NULL AND userId IS NOT NULL AND ts IS NOT NULL)
+SELECT a.artist, CAST(a.idx // 12 AS INTEGER) AS year, CAST(a.idx % 12 + 1 AS INTEGER) AS month, COUNT(*) AS listeners,
+       COUNT(b.userId) AS retained, COUNT(b.userId) / COUNT(*) AS retention
+FROM m a LEFT JOIN m b ON a.artist = b.artist AND a.userId = b.userId AND b.idx = a.idx + 1
+GROUP BY a.artist, a.idx"""

@@ -75,3 +75,33 @@ def test_recommendations_are_unplayed_and_complete(spark, sf001):
     assert recs.join(played.select("user_id", "song_id"), ["user_id", "song_id"]).count() == 0
     per_user = recs.groupBy("user_id").count()
     assert per_user.where("count <> 10").count() == 0
+
+
+def test_stream_restart_reads_only_new_files_once(spark, sf001, tmp_path):
+    """A stopped query restarted on the same checkpoint picks up new files only."""
+    from pyspark.sql import functions as F
+
+    from cadenza import schemas
+    from cadenza.plans.warehouse import Warehouse
+    from cadenza.session import fresh_dir
+
+    log = tables.event_log(spark, sf001)
+    source = str(tmp_path / "landing")
+    first, second = log.where(F.col("ts") < 1543622400000), log.where(~(F.col("ts") < 1543622400000) | F.col("ts").isNull())
+    first.write.parquet(source)
+    wh = Warehouse(spark, fresh_dir(spark, "restart-test"))
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schemas.LOG_SCHEMA.fields)
+    wh.create_side_table("distinct_plays", ddl)
+    checkpoint = str(tmp_path / "checkpoint")
+
+    def run():
+        stream = streams.table_stream(spark, source, "part-*", schemas.LOG_SCHEMA)
+        streams.run_to_table(streams.distinct_plays(stream), wh, "distinct_plays", checkpoint)
+
+    run()
+    second.write.mode("append").parquet(source)
+    run()
+    run()
+    got = spark.table(wh.qualified("distinct_plays")).drop("load_batch")
+    want = log.where("page = 'NextSong'").distinct()
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
