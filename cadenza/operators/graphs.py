@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from cadenza.session import ensure_checkpoint_dir
 
 BLOCK = 1024
+CHECKPOINT_EVERY = 10
 
 
 def _padded(n: int) -> int:
@@ -131,7 +132,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_ite
 
     Each node passes its rank to its neighbours in proportion to edge weight;
     teleport is uniform and ranks sum to 1.  Iterates until the total absolute
-    change is below ``tol``, checkpointing every few rounds.
+    change is below ``tol``.
     """
     ensure_checkpoint_dir(edges.sparkSession)
     both = edges.select("src", "dst", "weight").unionByName(
@@ -141,17 +142,21 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_ite
     trans = both.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("w_out")).alias("p")).checkpoint()
     nodes = out_weight.select(F.col("src").alias("node"), "degree").checkpoint()
     n = nodes.count()
-    ranks = nodes.select("node", F.lit(1.0 / n).alias("rank"))
+    ranks = nodes.select("node", F.lit(1.0 / n).alias("rank")).cache()
     for i in range(max_iter):
         spread = trans.join(ranks, trans["src"] == ranks["node"]).groupBy("dst").agg(
             F.sum(F.col("rank") * F.col("p")).alias("inflow")
         )
         new = nodes.join(spread, nodes["node"] == spread["dst"], "left").select(
             "node", (F.lit((1.0 - damping) / n) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank")
-        ).checkpoint()
+        )
+        # Cached every round (the change check materialises it); lineage is cut
+        # with a reliable checkpoint every CHECKPOINT_EVERY rounds.
+        new = new.checkpoint() if (i + 1) % CHECKPOINT_EVERY == 0 else new.cache()
         change = new.join(ranks.withColumnRenamed("rank", "old"), "node").agg(
             F.sum(F.abs(F.col("rank") - F.col("old")))
         ).first()[0]
+        ranks.unpersist()
         ranks = new
         if change is not None and change < tol:
             break

@@ -57,3 +57,75 @@ def test_surrogate_keys_unique_and_above_start(spark):
     keyed = with_surrogate_key(df, "id", 1000)
     stats = keyed.agg(F.count("*"), F.count_distinct("id"), F.min("id")).first()
     assert stats[0] == stats[1] and stats[2] >= 1000
+
+
+def test_pagerank_matches_linear_solve(spark):
+    import numpy as np
+
+    from cadenza.operators.graphs import pagerank
+
+    rnd = random.Random(5)
+    edges = {(a, b): rnd.randint(1, 9) for a in range(12) for b in range(a + 1, 12) if rnd.random() < 0.35}
+    edges[(0, 1)] = 3
+    df = spark.createDataFrame([(a, b, float(w)) for (a, b), w in edges.items()], "src int, dst int, weight double")
+    got = {r.node: (r.rank, r.degree) for r in pagerank(df).collect()}
+    nodes = sorted({a for e in edges for a in e})
+    ix = {v: i for i, v in enumerate(nodes)}
+    w = np.zeros((len(nodes), len(nodes)))
+    for (a, b), x in edges.items():
+        w[ix[a], ix[b]] = w[ix[b], ix[a]] = x
+    p = w / w.sum(axis=1, keepdims=True)
+    want = np.linalg.solve(np.eye(len(nodes)) - 0.85 * p.T, np.full(len(nodes), 0.15 / len(nodes)))
+    assert abs(sum(r for r, _ in got.values()) - 1.0) < 1e-9
+    for v in nodes:
+        assert abs(got[v][0] - want[ix[v]]) < 1e-8
+        assert got[v][1] == int((w[ix[v]] > 0).sum())
+
+
+def test_connected_components_match_union_find(spark):
+    from cadenza.operators.graphs import connected_components
+
+    rnd = random.Random(9)
+    nodes = list(range(60))
+    edges = [(rnd.randrange(60), rnd.randrange(60)) for _ in range(40)]
+    parent = {v: v for v in nodes}
+
+    def find(v):
+        while parent[v] != v:
+            v = parent[v]
+        return v
+
+    for a, b in edges:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    want = {}
+    for v in nodes:
+        want.setdefault(find(v), []).append(v)
+    want = {v: min(members) for members in want.values() for v in members}
+    got = connected_components(
+        spark.createDataFrame([(v,) for v in nodes], "node int"),
+        spark.createDataFrame(edges, "src int, dst int"),
+    )
+    assert {r.node: r.component for r in got.collect()} == want
+
+
+def test_gram_pairs_match_brute_force(spark):
+    from cadenza.operators.graphs import cooccurrence
+
+    rnd = random.Random(2)
+    links = {(f"u{u}", f"a{rnd.randrange(15)}") for u in range(40) for _ in range(rnd.randrange(1, 9))}
+    # One account that listens to everything, as a heavy account would.
+    links |= {("heavy", f"a{i}") for i in range(15)}
+    df = spark.createDataFrame(sorted(links), "user string, artist string")
+    got = {(r.item_a, r.item_b): r.n for r in cooccurrence(df, "user", "artist", 3).collect()}
+    by_user = {}
+    for u, a in links:
+        by_user.setdefault(u, set()).add(a)
+    want = {}
+    for arts in by_user.values():
+        for a in arts:
+            for b in arts:
+                if a < b:
+                    want[(a, b)] = want.get((a, b), 0) + 1
+    assert got == {k: v for k, v in want.items() if v >= 3}
