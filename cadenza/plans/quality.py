@@ -121,10 +121,15 @@ def star_consistency(events: DataFrame, catalog: DataFrame, star: dict[str, Data
     ]
     parts = []
     for name, expected, actual in checks:
-        e = expected.toDF("v").select(F.lit(name).alias("check_name"), F.col("v").cast("long").alias("expected"))
-        a = actual.toDF("v").select(F.lit(name).alias("check_name"), F.col("v").cast("long").alias("actual"))
-        parts.append(e.join(a, "check_name"))
-    return _union(parts)
+        for kind, value in (("expected", expected), ("actual", actual)):
+            parts.append(
+                value.toDF("v").select(F.lit(name).alias("check_name"), F.lit(kind).alias("kind"), F.col("v").cast("long"))
+            )
+    # One row per (check, side), folded into one row per check without a join.
+    return _union(parts).groupBy("check_name").agg(
+        F.max(F.when(F.col("kind") == "expected", F.col("v"))).alias("expected"),
+        F.max(F.when(F.col("kind") == "actual", F.col("v"))).alias("actual"),
+    )
 
 
 def orphan_keys(star: dict[str, DataFrame]) -> DataFrame:

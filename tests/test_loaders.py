@@ -119,3 +119,22 @@ def test_loaded_and_quarantined_cover_every_nonblank_line(spark, sf001):
     parsed = jsonlog.parse_log_lines(lines, paths)
     nonblank = lines.where(~F.col("line").rlike(r"^\s*$")).count()
     assert jsonlog.good_rows(parsed).count() + jsonlog.bad_rows(parsed).count() == nonblank
+
+
+def test_loads_straight_from_files(spark, tmp_path):
+    # Made-up log and catalog files for the test, in nested folders.
+    logs = tmp_path / "log-data" / "2018" / "11"
+    logs.mkdir(parents=True)
+    (logs / "2018-11-01-events.json").write_text('{"userId": "7", "ts": 5}\n{"ts": 6}{"ts": 7}\n')
+    songs = tmp_path / "song-data" / "A" / "B"
+    songs.mkdir(parents=True)
+    (songs / "TR1.json").write_text('{"song_id": "SO1", "title": "T", "year": 2001}')
+    mapping = tmp_path / "paths.json"
+    mapping.write_text(json.dumps({"jsonpaths": PATHS}))
+    paths = jsonlog.jsonpaths_from_file(spark, str(mapping))
+    assert paths == PATHS
+    parsed = jsonlog.read_log_files(spark, str(tmp_path / "log-data"), paths)
+    assert [(r.userId, r.ts) for r in jsonlog.good_rows(parsed).collect()] == [(7, 5)]
+    assert [r.line_no for r in jsonlog.bad_rows(parsed).collect()] == [2]
+    recs = jsonsongs.good_records(jsonsongs.read_song_files(spark, str(tmp_path / "song-data")))
+    assert [(r.song_id, r.year) for r in recs.collect()] == [("SO1", 2001)]
