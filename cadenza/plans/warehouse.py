@@ -29,6 +29,7 @@ from cadenza.plans import star
 BATCH = "load_batch"
 RUN_LOG = "load_log"
 
+# Step order of a full run: staging first, then the star, times last.
 STEPS = ("staging_events", "staging_songs", "songplays", "users", "songs", "artists", "times")
 
 
@@ -214,6 +215,7 @@ def full_load(
     an interrupted step is redone, replacing whatever it had written.
     """
     run_id = run_id or uuid.uuid4().hex
-    steps = {**_staging_steps(wh, events, catalog, run_id), **_star_steps(wh, run_id)}
+    every = {**_staging_steps(wh, events, catalog, run_id), **_star_steps(wh, run_id)}
+    steps = {name: every[name] for name in STEPS}
     run_steps(wh, steps, run_id, stop_before, stop_after)
     return run_id
