@@ -199,3 +199,46 @@ def json_objects(df: DataFrame, text: str, keep: list[str]) -> DataFrame:
 def where_parsed(parsed: DataFrame, condition: Column) -> DataFrame:
     """Filter parse output without letting the filter sink below the parse."""
     return parsed.where(condition & (F.col(BARRIER) >= F.lit(0))).drop(BARRIER)
+
+
+def rules_sql(columns: list[tuple[str, T.DataType]], limits: dict[str, int]) -> tuple[str, str, list[tuple[str, str]]]:
+    """The same rules as DuckDB expressions over a validated object column ``o``
+    (NULL unless the text is one JSON object) and ``j`` (NULL unless valid JSON).
+
+    Returns the typed-column list, the reason expression and per-column errors;
+    used as reference SQL in tests of the loaders.
+    """
+    values, errors = [], []
+    for name, dtype in columns:
+        txt = f"json_extract_string(o, '$.\"{name}\"')"
+        kind = dtype.simpleString()
+        if kind == "string":
+            limit = limits[name]
+            values.append(f"{txt} AS \"{name}\"")
+            errors.append(f"CASE WHEN strlen({txt}) > {limit} THEN '{name}: over {limit} bytes' END")
+            continue
+        usable = f"({txt} IS NOT NULL AND {txt} <> '')"
+        if kind in ("double", "float"):
+            v = f"TRY_CAST({txt} AS {'DOUBLE' if kind == 'double' else 'FLOAT'})"
+            values.append(f"CASE WHEN {usable} THEN {v} END AS \"{name}\"")
+            errors.append(f"CASE WHEN {usable} AND {v} IS NULL THEN '{name}: not a number' END")
+            continue
+        lo, hi, bits = (INT_RANGE[0], INT_RANGE[1], 32) if kind == "int" else (LONG_RANGE[0], LONG_RANGE[1], 64)
+        sql_type = "INTEGER" if bits == 32 else "BIGINT"
+        d = f"TRY_CAST({txt} AS DECIMAL(38,9))"
+        values.append(
+            f"CASE WHEN {usable} AND {d} = floor({d}) AND {d} BETWEEN {lo} AND {hi} THEN CAST({d} AS {sql_type}) END AS \"{name}\""
+        )
+        errors.append(
+            f"CASE WHEN NOT {usable} THEN NULL WHEN {d} IS NULL THEN '{name}: not a number' "
+            f"WHEN {d} <> floor({d}) THEN '{name}: not a whole number' "
+            f"WHEN {d} < {lo} OR {d} > {hi} THEN '{name}: outside {bits} bits' END"
+        )
+    structural = (
+        "CASE WHEN j IS NULL THEN 'not exactly one JSON value' "
+        "WHEN o IS NULL THEN 'not a JSON object' "
+        "WHEN len(json_keys(o)) <> len(list_distinct(json_keys(o))) THEN 'repeated key' END"
+    )
+    field_errors = "list_filter([" + ", ".join(errors) + "], lambda x: x IS NOT NULL)"
+    reason = f"COALESCE({structural}, CASE WHEN len({field_errors}) > 0 THEN array_to_string({field_errors}, '; ') END)"
+    return ", ".join(values), reason, [(n, e) for (n, _), e in zip(columns, errors)]
