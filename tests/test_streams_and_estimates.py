@@ -105,3 +105,36 @@ def test_stream_restart_reads_only_new_files_once(spark, sf001, tmp_path):
     got = spark.table(wh.qualified("distinct_plays")).drop("load_batch")
     want = log.where("page = 'NextSong'").distinct()
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_windowed_stream_resumes_its_state_after_a_stop(spark, sf001, tmp_path):
+    """Open hourly windows survive a stop in the checkpoint and finish on restart."""
+    from pyspark.sql import functions as F
+
+    from cadenza.plans.warehouse import Warehouse
+    from cadenza.session import fresh_dir
+
+    log = tables.event_log(spark, sf001)
+    source = str(tmp_path / "landing")
+    cut = 1543622400000
+    log.where(F.col("ts") < cut).write.parquet(source)
+    wh = Warehouse(spark, fresh_dir(spark, "hourly-restart"))
+    wh.create_side_table("hourly_user_plays", "window_start TIMESTAMP_NTZ, user_id INT, plays BIGINT")
+    checkpoint = str(tmp_path / "checkpoint")
+
+    def run():
+        stream = streams.table_stream(spark, source, "part-*", log.schema)
+        streams.run_to_table(streams.hourly_user_plays(stream), wh, "hourly_user_plays", checkpoint)
+
+    run()
+    log.where(~(F.col("ts") < cut) | F.col("ts").isNull()).write.mode("append").parquet(source)
+    run()
+    emitted = spark.table(wh.qualified("hourly_user_plays")).drop("load_batch")
+    got = streams.hourly_from_rows(streams.flush_hourly(emitted, log))
+    _, rows = duck_rows(
+        sf001,
+        "SELECT date_trunc('hour', make_timestamp(ts * 1000)), COUNT(*), COUNT(DISTINCT userId) "
+        "FROM event_log WHERE page = 'NextSong' AND ts IS NOT NULL GROUP BY 1",
+    )
+    want = sorted((w.replace(tzinfo=None), n, u) for w, n, u in rows)
+    assert sorted((r.window_start, r.plays, r.listeners) for r in got.collect()) == want
