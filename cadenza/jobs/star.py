@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.jobs.common import new_warehouse, staging
-from cadenza.operators.keys import next_key
 from cadenza.plans import star
 from cadenza.plans.warehouse import build_star_tables, load_staging
 
@@ -20,7 +19,9 @@ def _build_one(spark: SparkSession, data_dir: str, name: str, rows) -> DataFrame
 def build_songplays_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append every play, paired with each matching catalog row, to songplays."""
     events, catalog = staging(spark, data_dir)
-    return _build_one(spark, data_dir, "songplays", star.build_songplays(events, catalog))
+    wh = new_warehouse(spark, "songplays")
+    wh.append_songplays(star.songplay_rows(events, catalog), "build")
+    return wh.table("songplays")
 
 
 def build_users_dim(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,10 +64,8 @@ def songplay_key_continuation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the fact twice and check that the second batch's keys continue above the first."""
     events, catalog = staging(spark, data_dir)
     wh = new_warehouse(spark, "keys")
-    wh.append("songplays", star.build_songplays(events, catalog, 0), "first")
-    stored = wh.table("songplays")
-    first = next_key(stored, "songplay_id")
-    wh.append("songplays", star.build_songplays(events, catalog, first), "second")
+    wh.append_songplays(star.songplay_rows(events, catalog), "first")
+    wh.append_songplays(star.songplay_rows(events, catalog), "second")
     t = wh.spark.table(wh.qualified("songplays"))
     is_first = F.col("load_batch") == "first"
     is_second = F.col("load_batch") == "second"

@@ -1,8 +1,10 @@
 """Surrogate keys that stay unique across appends.
 
-A key is the row's partition number and position (``monotonically_increasing_id``)
-plus a start above every stored key.  No row moves to compute it: there is no
-global sort and no single-task window.  A retried task regenerates the same
+A key is the row's partition number and position
+(``monotonically_increasing_id``) plus a start above every stored key; the
+warehouse keeps that start as a small per-batch mark, so no load scans the
+fact's key column.  No row moves to compute it: there is no global sort and
+no single-task window.  A retried task regenerates the same
 set of keys for its partition, so keys stay unique after executor loss.  Keys
 are increasing but not dense, which the fact table allows.
 """
@@ -16,11 +18,3 @@ from pyspark.sql import functions as F
 def with_surrogate_key(df: DataFrame, name: str, start: int | Column = 0) -> DataFrame:
     start_col = start if isinstance(start, Column) else F.lit(int(start)).cast("long")
     return df.select((F.monotonically_increasing_id() + start_col).alias(name), "*")
-
-
-def next_key(table: DataFrame | None, name: str) -> int:
-    """One above the largest stored key, or 0 for an empty or absent table."""
-    if table is None:
-        return 0
-    top = table.agg(F.max(name)).first()[0]
-    return 0 if top is None else int(top) + 1

@@ -23,11 +23,12 @@ from pyspark.sql import functions as F
 
 from cadenza import schemas
 from cadenza.functions import guards
-from cadenza.operators.keys import next_key
+from cadenza.operators.keys import with_surrogate_key
 from cadenza.plans import star
 
 BATCH = "load_batch"
 RUN_LOG = "load_log"
+KEY_MARKS = "songplay_key_marks"
 
 # Step order of a full run: staging first, then the star, times last.
 STEPS = ("staging_events", "staging_songs", "songplays", "users", "songs", "artists", "times")
@@ -60,11 +61,13 @@ class Warehouse:
             f"CREATE TABLE IF NOT EXISTS {self.qualified(RUN_LOG)} "
             "(run_id STRING, step STRING, finished_at TIMESTAMP) USING parquet"
         )
+        self.create_side_table(KEY_MARKS, "next_key BIGINT")
 
     def drop_tables(self) -> None:
         for spec in schemas.ALL_TABLES:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(spec.name)}")
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(RUN_LOG)}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(KEY_MARKS)}")
 
     def reset(self) -> None:
         """Drop all seven tables, then create them empty."""
@@ -109,6 +112,29 @@ class Warehouse:
         """Replace batch ``batch`` of a side table with ``df`` (by column position)."""
         self._overwrite_batch(name, df, batch)
 
+    def next_songplay_key(self, batch: str) -> int:
+        """One above every key of the other stored fact batches.
+
+        Read from a small table holding one mark per batch, so no load scans
+        the key column of the whole fact.
+        """
+        marks = self.spark.table(self.qualified(KEY_MARKS)).where(F.col(BATCH) != F.lit(batch))
+        top = marks.agg(F.max("next_key")).first()[0]
+        return int(top or 0)
+
+    def mark_songplay_keys(self, batch: str, first: int) -> None:
+        """Record the key above batch ``batch``'s largest (read from that partition only)."""
+        written = self.spark.table(self.qualified("songplays")).where(F.col(BATCH) == F.lit(batch))
+        top = written.agg(F.max("songplay_id")).first()[0]
+        mark = self.spark.createDataFrame([(first if top is None else int(top) + 1,)], "next_key BIGINT")
+        self.write_side(KEY_MARKS, mark, batch)
+
+    def append_songplays(self, fact_rows: DataFrame, batch: str) -> None:
+        """Append fact rows as batch ``batch`` with keys above all other batches."""
+        first = self.next_songplay_key(batch)
+        self.append("songplays", with_surrogate_key(fact_rows, "songplay_id", first), batch)
+        self.mark_songplay_keys(batch, first)
+
     def record_step(self, run_id: str, step: str) -> None:
         self.spark.sql(
             f"INSERT INTO {self.qualified(RUN_LOG)} VALUES ('{run_id}', '{step}', current_timestamp())"
@@ -151,9 +177,7 @@ def _staging_steps(wh: Warehouse, events: DataFrame, catalog: DataFrame, run_id:
 
 def _star_steps(wh: Warehouse, run_id: str) -> dict[str, Callable[[], None]]:
     def songplays() -> None:
-        first = next_key(wh.table_without("songplays", run_id), "songplay_id")
-        fact = star.build_songplays(wh.table("staging_events"), wh.table("staging_songs"), first)
-        wh.append("songplays", fact, run_id)
+        wh.append_songplays(star.songplay_rows(wh.table("staging_events"), wh.table("staging_songs")), run_id)
 
     return {
         "songplays": songplays,
