@@ -36,6 +36,7 @@ def _count_if(cond: Column) -> Column:
 
 
 def daily_active_users(events: DataFrame) -> DataFrame:
+    """Active accounts, paying accounts and plays per UTC day."""
     per_user = (
         events.where(F.col("ts").isNotNull())
         .groupBy(utc_day("ts").alias("day"), "userId")
@@ -52,6 +53,7 @@ def daily_active_users(events: DataFrame) -> DataFrame:
 
 
 def monthly_active_users(events: DataFrame) -> DataFrame:
+    """Active, paying and first-seen accounts per calendar month."""
     t = ms_to_timestamp("ts")
     timed = events.where(F.col("ts").isNotNull())
     per_user = timed.groupBy(F.year(t).alias("year"), F.month(t).alias("month"), "userId").agg(
@@ -75,6 +77,7 @@ def monthly_active_users(events: DataFrame) -> DataFrame:
 
 
 def plays_by_hour_and_weekday(events: DataFrame) -> DataFrame:
+    """Plays and listeners per (weekday Sunday 0, hour)."""
     t = ms_to_timestamp("ts")
     per_user = (
         plays(events)
@@ -88,6 +91,7 @@ def plays_by_hour_and_weekday(events: DataFrame) -> DataFrame:
 
 
 def level_mix_per_month(events: DataFrame) -> DataFrame:
+    """Free and paid plays per month and the paid share."""
     t = ms_to_timestamp("ts")
     counted = plays(events).where(F.col("ts").isNotNull() & F.col("level").isin(FREE, PAID))
     out = counted.groupBy(F.year(t).alias("year"), F.month(t).alias("month")).agg(
@@ -110,6 +114,7 @@ def top_n_per_group(counts: DataFrame, group: list[str], order: list[Column], n:
 
 
 def top_songs_per_month(songplays: DataFrame, n: int = 10) -> DataFrame:
+    """The n most played catalog songs of each month of the fact."""
     counts = (
         songplays.where(F.col("song_id").isNotNull() & F.col("start_time").isNotNull())
         .groupBy(F.year("start_time").alias("year"), F.month("start_time").alias("month"), "song_id")
@@ -120,6 +125,7 @@ def top_songs_per_month(songplays: DataFrame, n: int = 10) -> DataFrame:
 
 
 def top_artists_per_location(events: DataFrame, n: int = 3) -> DataFrame:
+    """The n most played artist names among listeners of each home location."""
     counts = (
         plays(events)
         .where(F.col("location").isNotNull() & F.col("artist").isNotNull())
@@ -131,6 +137,7 @@ def top_artists_per_location(events: DataFrame, n: int = 3) -> DataFrame:
 
 
 def weekly_retention_cohorts(events: DataFrame) -> DataFrame:
+    """Accounts by Monday of their first play, and how many play in each later week."""
     day = utc_day("ts")
     # Monday of the week, on dates alone (no time zone involved).
     week = F.date_sub(day, F.pmod(F.dayofweek(day) + F.lit(5), F.lit(7)))
@@ -211,6 +218,7 @@ def _level_points(events: DataFrame) -> DataFrame:
 
 
 def level_changes(events: DataFrame, before: str, after: str, name: str) -> DataFrame:
+    """Moments an account's consecutive (ts, level) pairs go from ``before`` to ``after``."""
     pts = _level_points(events)
     return pts.where((F.col("prev_level") == F.lit(before)) & (F.col("level") == F.lit(after))).select(
         F.col("userId").alias("user_id"), ms_to_timestamp("ts").alias(name)
@@ -218,10 +226,12 @@ def level_changes(events: DataFrame, before: str, after: str, name: str) -> Data
 
 
 def free_to_paid_conversions(events: DataFrame) -> DataFrame:
+    """Every move of an account from the free to the paid level."""
     return level_changes(events, FREE, PAID, "converted_at")
 
 
 def paid_to_free_downgrades(events: DataFrame) -> DataFrame:
+    """Every move of an account from the paid to the free level."""
     return level_changes(events, PAID, FREE, "downgraded_at")
 
 
@@ -245,6 +255,7 @@ def users_level_history(events: DataFrame) -> DataFrame:
 
 
 def latest_user_level(events: DataFrame) -> DataFrame:
+    """Each account's level on its latest row; 'paid' wins a tie, then the greatest text."""
     rows = events.where(F.col("userId").isNotNull() & F.col("ts").isNotNull() & F.col("level").isNotNull())
     order = F.struct(F.col("ts"), (F.col("level") == F.lit(PAID)), F.col("level"))
     return rows.groupBy("userId").agg(
@@ -253,6 +264,7 @@ def latest_user_level(events: DataFrame) -> DataFrame:
 
 
 def churned_users(events: DataFrame) -> DataFrame:
+    """Accounts that cancelled: first cancellation, level then, plays before, first seen."""
     signed = events.where(F.col("userId").isNotNull())
     churn = (
         signed.where((F.col("page") == F.lit(CANCEL_PAGE)) & F.col("ts").isNotNull())
@@ -282,6 +294,7 @@ def churned_users(events: DataFrame) -> DataFrame:
 
 
 def page_funnel(events: DataFrame) -> DataFrame:
+    """Accounts reaching each step: active, played, upgrade page after a play, submitted upgrade."""
     rows = events.where(F.col("userId").isNotNull() & F.col("ts").isNotNull())
     per_user = rows.groupBy("userId").agg(F.min(F.when(_is_play(), F.col("ts"))).alias("first_play"))
     firsts = per_user.withColumnRenamed("userId", "f_user")
@@ -319,6 +332,7 @@ def page_funnel(events: DataFrame) -> DataFrame:
 
 
 def error_rate_by_page(events: DataFrame) -> DataFrame:
+    """Rows per page and the share with an error status (400 or more)."""
     out = events.groupBy("page").agg(
         F.count("*").alias("rows"), _count_if(F.col("status") >= F.lit(400)).alias("error_rows")
     )
@@ -326,6 +340,7 @@ def error_rate_by_page(events: DataFrame) -> DataFrame:
 
 
 def artist_listener_reach(events: DataFrame) -> DataFrame:
+    """Plays, distinct listeners and distinct paying listeners per artist name."""
     per_user = (
         plays(events)
         .where(F.col("artist").isNotNull())
@@ -340,6 +355,7 @@ def artist_listener_reach(events: DataFrame) -> DataFrame:
 
 
 def repeat_listens(events: DataFrame) -> DataFrame:
+    """(account, artist, song) played more than once, with the play count."""
     return (
         plays(events)
         .where(F.col("userId").isNotNull() & F.col("artist").isNotNull() & F.col("song").isNotNull())
@@ -350,6 +366,7 @@ def repeat_listens(events: DataFrame) -> DataFrame:
 
 
 def listening_time_per_user(events: DataFrame) -> DataFrame:
+    """Plays, seconds listened and distinct play days per account."""
     per_day = (
         plays(events)
         .where(F.col("userId").isNotNull())
@@ -364,6 +381,7 @@ def listening_time_per_user(events: DataFrame) -> DataFrame:
 
 
 def plays_per_song(songplays: DataFrame) -> DataFrame:
+    """Fact rows, distinct listeners and first and last play per song id."""
     per_user = (
         songplays.where(F.col("song_id").isNotNull())
         .groupBy("song_id", "user_id")
@@ -378,6 +396,7 @@ def plays_per_song(songplays: DataFrame) -> DataFrame:
 
 
 def artist_monthly_trend(events: DataFrame) -> DataFrame:
+    """Monthly plays per artist name and the change from the calendar month before."""
     t = ms_to_timestamp("ts")
     monthly = (
         plays(events)
@@ -403,6 +422,7 @@ def artist_monthly_trend(events: DataFrame) -> DataFrame:
 
 
 def ad_exposure_per_account(events: DataFrame) -> DataFrame:
+    """Adverts per account, adverts and plays on the free level, plays per free advert."""
     is_ad = F.col("page") == F.lit(ADVERT_PAGE)
     free = F.col("level") == F.lit(FREE)
     out = (
@@ -422,6 +442,7 @@ def ad_exposure_per_account(events: DataFrame) -> DataFrame:
 
 
 def registration_to_first_play(events: DataFrame) -> DataFrame:
+    """Registration time, first play and the hours between, per account."""
     per_user = (
         events.where(F.col("userId").isNotNull())
         .groupBy("userId")
@@ -441,6 +462,7 @@ def registration_to_first_play(events: DataFrame) -> DataFrame:
 
 
 def user_profile_changes(events: DataFrame) -> DataFrame:
+    """Accounts seen under more than one (first name, last name, gender)."""
     profiles = (
         events.where(F.col("userId").isNotNull()).select("userId", "firstName", "lastName", "gender").distinct()
     )
@@ -479,6 +501,7 @@ def listening_streaks(events: DataFrame) -> DataFrame:
 
 
 def plays_by_user_agent(events: DataFrame) -> DataFrame:
+    """Plays and distinct listeners per client description."""
     per_user = plays(events).groupBy("userAgent", "userId").agg(F.count("*").alias("plays"))
     return per_user.groupBy(F.col("userAgent").alias("user_agent")).agg(
         F.sum("plays").cast("long").alias("plays"), F.count("userId").alias("listeners")
@@ -517,11 +540,13 @@ def song_transitions(events: DataFrame) -> DataFrame:
 
 
 def duplicate_log_events(events: DataFrame) -> DataFrame:
+    """Log rows delivered more than once, all columns compared, with their copy count."""
     cols = events.columns
     return events.groupBy(*cols).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
 
 
 def unmatched_played_titles(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Played (artist, song) spellings without a catalog row, with plays and listeners."""
     keys = catalog.select("artist_name", "title").where(
         F.col("artist_name").isNotNull() & F.col("title").isNotNull()
     ).distinct()
@@ -552,6 +577,7 @@ def play_catalog_match_counts(events: DataFrame, catalog: DataFrame) -> DataFram
 
 
 def catalog_year_distribution(catalog: DataFrame) -> DataFrame:
+    """Distinct songs and artists per release decade; year 0 or NULL apart."""
     decade = F.when(F.col("year") > 0, F.col("year") - F.col("year") % 10)
     return catalog.groupBy(decade.alias("decade")).agg(
         F.count_distinct("song_id").alias("songs"), F.count_distinct("artist_id").alias("artists")
@@ -559,6 +585,7 @@ def catalog_year_distribution(catalog: DataFrame) -> DataFrame:
 
 
 def artist_geo_cells(catalog: DataFrame) -> DataFrame:
+    """Distinct catalog artists per 10-degree latitude and longitude cell."""
     rows = catalog.where(F.col("artist_latitude").isNotNull() & F.col("artist_longitude").isNotNull())
     return rows.groupBy(
         (F.floor(F.col("artist_latitude") / 10) * 10).cast("int").alias("lat_cell"),
@@ -567,6 +594,7 @@ def artist_geo_cells(catalog: DataFrame) -> DataFrame:
 
 
 def canonical_artists(catalog: DataFrame) -> DataFrame:
+    """One attribute set per artist id: the most frequent, ties broken by completeness then text."""
     loc = F.when(F.col("artist_location") == "", F.lit(None)).otherwise(F.col("artist_location"))
     sets = (
         catalog.where(F.col("artist_id").isNotNull())
