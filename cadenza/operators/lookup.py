@@ -10,6 +10,7 @@ identical either way: salting only changes where a pair meets.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,15 +43,21 @@ def hot_keys(df: DataFrame, keys: list[str], max_hot: int = 1000) -> DataFrame:
     """Keys holding more than 1/``max_hot`` of ``df``'s rows (at most ``max_hot``).
 
     Counting is a map-side-combined aggregation, so the hot keys themselves
-    never gather in one task; the result is bounded by ``max_hot`` rows.
+    never gather in one task.  The counts are kept for their two uses (the
+    total and the filter); the result has at most ``max_hot`` rows.
     """
     present = F.lit(True)
     for k in keys:
         present = present & F.col(k).isNotNull()
-    counts = df.where(present).groupBy(*keys).count()
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    threshold = max(1, total // max_hot)
-    return counts.where(F.col("count") > F.lit(threshold)).select(*keys)
+    counts = df.where(present).groupBy(*keys).count().persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        total = counts.agg(F.sum("count")).first()[0] or 0
+        threshold = max(1, total // max_hot)
+        hot = counts.where(F.col("count") > F.lit(threshold)).select(*keys).collect()
+    finally:
+        counts.unpersist()
+    schema = T.StructType([df.schema[k] for k in keys])
+    return df.sparkSession.createDataFrame(hot, schema)
 
 
 def lookup_join(
