@@ -21,7 +21,7 @@ from pyspark.mllib.linalg.distributed import BlockMatrix
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.session import ensure_checkpoint_dir
+from cadenza.session import ensure_checkpoint_dir, stored
 
 BLOCK = 1024
 CHECKPOINT_EVERY = 10
@@ -104,27 +104,43 @@ def cooccurrence(pairs: DataFrame, group: str, item: str, min_count: int) -> Dat
     )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100) -> DataFrame:
-    """(node, component): the smallest node id reachable from each node.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, component): the smallest id reachable from each node that has an edge.
 
-    ``edges`` holds undirected (src, dst) pairs.  Min-label propagation: each
-    round every node takes the smallest label among itself and its neighbours;
-    it stops when no label changes.  Rounds are checkpointed.
+    ``edges`` holds undirected (src, dst) pairs of ids.  Every round links each
+    node's larger neighbours to its smallest one, then its smaller neighbours
+    likewise, until all components are stars around their smallest node.  The
+    number of rounds grows with the logarithm of the longest path, and there is
+    no cap on it.  Rounds are written to the checkpoint folder; the smallest
+    neighbours are a table of their own, so that adaptive execution can split
+    the join at a node with very many edges.
     """
-    ensure_checkpoint_dir(nodes.sparkSession)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.distinct().checkpoint()
-    labels = nodes.select(F.col("node"), F.col("node").alias("label")).checkpoint()
-    for _ in range(max_iter):
-        offers = both.join(labels, both["src"] == labels["node"]).select(F.col("dst").alias("node"), "label")
-        new = (
-            labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
-        )
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old"))
-        labels = new
-        if changed.limit(1).count() == 0:
+
+    def smallest(links: DataFrame) -> DataFrame:
+        return stored(links.groupBy("src").agg(F.min("dst").alias("low")), "smallest-neighbours")
+
+    def state(links: DataFrame) -> tuple:
+        return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first())
+
+    down = edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+    down = stored(down.where("src != dst").distinct(), "component-edges")
+    before = state(down)
+    while True:
+        both = down.unionByName(down.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        larger = both.join(smallest(both), "src").where("dst > src")
+        larger = larger.select(F.col("dst").alias("src"), F.least("src", "low").alias("dst")).distinct()
+        larger = stored(larger, "component-edges")
+        low = smallest(larger)
+        moved = larger.join(low, "src").select(F.col("dst").alias("src"), F.col("low").alias("dst")).where("src != dst")
+        down = stored(moved.unionByName(low.select("src", F.col("low").alias("dst"))).distinct(), "component-edges")
+        after = state(down)
+        if after == before:
             break
-    return labels.select("node", F.col("label").alias("component"))
+        before = after
+    centres = down.select("dst").distinct()
+    return down.select(F.col("src").alias("node"), F.col("dst").alias("component")).unionByName(
+        centres.select(F.col("dst").alias("node"), F.col("dst").alias("component"))
+    )
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_iter: int = 1000) -> DataFrame:

@@ -103,11 +103,17 @@ def test_connected_components_match_union_find(spark):
     for v in nodes:
         want.setdefault(find(v), []).append(v)
     want = {v: min(members) for members in want.values() for v in members}
-    got = connected_components(
-        spark.createDataFrame([(v,) for v in nodes], "node int"),
-        spark.createDataFrame(edges, "src int, dst int"),
-    )
-    assert {r.node: r.component for r in got.collect()} == want
+    got = connected_components(spark.createDataFrame(edges, "src int, dst int"))
+    linked = {v for edge in edges if edge[0] != edge[1] for v in edge}
+    assert {r.node: r.component for r in got.collect()} == {v: want[v] for v in linked}
+
+
+def test_connected_components_follow_long_paths(spark):
+    from cadenza.operators.graphs import connected_components
+
+    path = [(i * 7 % 401, (i + 1) * 7 % 401) for i in range(400)]
+    got = connected_components(spark.createDataFrame(path, "src int, dst int"))
+    assert {(r.node, r.component) for r in got.collect()} == {(v, 0) for v in range(401)}
 
 
 def test_gram_pairs_match_brute_force(spark):
