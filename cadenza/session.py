@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+FILES_PER_CORE = 3
 
 def checkpoint_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
@@ -43,8 +44,9 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 
     Later steps read the files: a lost executor costs no recomputation of what
     came before, every reader sees the same rows, and adaptive execution knows
-    the true size.
+    the true size.  There are at most ``FILES_PER_CORE`` files for each core of
+    the cluster, so that small tables do not end up as very many tiny files.
     """
     path = fresh_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    df.coalesce(FILES_PER_CORE * df.sparkSession.sparkContext.defaultParallelism).write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
