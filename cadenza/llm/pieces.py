@@ -36,7 +36,7 @@ LONG = 64
 #: Rows of one array of words.
 ROWS = 4096
 #: Words a task remembers; beyond it starts anew.
-REMEMBERED = 800_000
+REMEMBERED = 500_000
 #: What an unknown character costs below the worst piece.
 UNKNOWN_COST = 10.0
 

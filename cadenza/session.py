@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 FILES_PER_CORE = 3
 
+
 def checkpoint_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
