@@ -36,7 +36,9 @@ LONG = 64
 #: Rows of one array of words.
 ROWS = 4096
 #: Words a task remembers; beyond it starts anew.
-REMEMBERED = 500_000
+REMEMBERED = 400_000
+#: Texts that a task splits into words at a time.
+TEXTS = 2048
 #: What an unknown character costs below the worst piece.
 UNKNOWN_COST = 10.0
 
@@ -266,7 +268,6 @@ class PieceModel:
 @lru_cache(maxsize=1)
 def _shared_model(model: bytes) -> PieceModel:
     """One model for all tasks of a worker process, which so share the words it knows."""
-    gc.disable()  # words and ids hold no cycles, and there are millions of them
     return PieceModel(model)
 
 
@@ -288,7 +289,11 @@ def encode_pieces(docs: DataFrame, model_file: str | None = None, into: str = "p
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         m = _shared_model(model.value)
         for texts in batches:
-            yield pd.Series(m.encode(texts.fillna("").to_list()), dtype=object)
+            gc.disable()  # words and ids hold no cycles, and there are millions of them
+            parts = (texts.iloc[a : a + TEXTS].fillna("").to_list() for a in range(0, len(texts), TEXTS))
+            ids = [np.array(row, np.int32) for part in parts for row in m.encode(part)]
+            gc.enable()
+            yield pd.Series(ids, dtype=object)
 
     return docs.withColumn(into, encode(F.col("text")))
 
@@ -301,6 +306,6 @@ def decode_pieces(encoded: DataFrame, model_file: str | None = None, ids: str =
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         m = _shared_model(model.value)
         for rows in batches:
-            yield pd.Series(m.decode([[] if r is None else r.tolist() for r in rows]), dtype=object)
+            yield pd.Series([m.decode([[] if r is None else r.tolist()])[0] for r in rows], dtype=object)
 
     return encoded.withColumn(into, decode(F.col(ids)))
