@@ -19,10 +19,11 @@ import numpy as np
 import pandas as pd
 import xxhash
 from pyspark import SparkFiles
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.llm.files import write_whole
+from cadenza.llm.tables import with_fields
 from cadenza.session import fresh_dir, stored
 
 WHITE = " \t\n\x0b\x0c\r"
@@ -226,10 +227,4 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 5, min_length: int
                 }
             )
 
-    return _with_struct(docs, drop(F.col("doc_id").cast("long"), F.col("text")), ["text", "n_lines", "n_dropped"])
-
-
-def _with_struct(docs: DataFrame, made: Column, names: list[str]) -> DataFrame:
-    """``docs`` with the fields of a struct as columns, in place of those they replace."""
-    kept = [f"`{c}`" if c not in names else f"_made.`{c}`" for c in docs.columns]
-    return docs.withColumn("_made", made).select(*kept, *(f"_made.{n}" for n in names if n not in docs.columns))
+    return with_fields(docs, drop(F.col("doc_id").cast("long"), F.col("text")), ["text", "n_lines", "n_dropped"])

@@ -28,17 +28,19 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadenza.llm.tables import with_fields
+
 SPACE = "▁"
 WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 UNIGRAM, BYTE_PAIR = 1, 2
 #: Longer words, such as encoded data, are merged one by one.
 LONG = 64
-#: Rows of one array of words.
-ROWS = 4096
+#: Characters of the words in one array; its tables then fit a core's cache.
+CHARACTERS = 1 << 14
 #: Words a task remembers; beyond it starts anew.
 REMEMBERED = 400_000
 #: Texts that a task splits into words at a time.
-TEXTS = 2048
+TEXTS = 1024
 #: What an unknown character costs below the worst piece.
 UNKNOWN_COST = 10.0
 
@@ -104,7 +106,7 @@ class PieceModel:
             same = np.flatnonzero(lengths == n)
             keys[same] = self._substrings(self._codes([words[i] for i in same]), n)[:, 0]
         order = np.argsort(keys)
-        self.keys, self.key_ids = keys[order], np.array(list(self.pieces.values()), np.int64)[order]
+        self.keys, self.key_ids = keys[order], np.array(list(self.pieces.values()), np.int32)[order]
         if len(np.unique(keys)) != len(keys):
             raise ValueError("two pieces share a hash")
         self.likely = np.zeros(1 << 22, bool)  # most substrings are no piece, and this tells without a search
@@ -129,7 +131,7 @@ class PieceModel:
     def _fits(self, codes: np.ndarray) -> np.ndarray:
         """Ids of the pieces by row, start and length, -1 where the substring is none."""
         rows, length = codes.shape
-        fits = np.full((rows, length, min(self.longest, length) + 1), -1, np.int64)
+        fits = np.full((rows, length, min(self.longest, length) + 1), -1, np.int32)
         for n in range(1, fits.shape[2]):
             hashes = self._substrings(codes, n)
             row, start = np.nonzero(self.likely[hashes >> np.uint64(42)])
@@ -223,7 +225,7 @@ class PieceModel:
             else:
                 by_length.setdefault(len(word), []).append(word)
         for length, same in by_length.items():
-            step = max(1, ROWS * 16 // length)
+            step = max(1, CHARACTERS // length)
             for a in range(0, len(same), step):
                 part = same[a : a + step]
                 fits = self._fits(self._codes(part))
@@ -276,26 +278,32 @@ def _model_bytes(model_file: str | None) -> bytes:
         return f.read()
 
 
-def encode_pieces(docs: DataFrame, model_file: str | None = None, into: str = "piece_ids") -> DataFrame:
-    """``docs`` with the piece ids of each whole text, those that the SentencePiece library gives.
+def encode_pieces(docs: DataFrame, model_file: str | None = None) -> DataFrame:
+    """``docs`` with ``piece_ids`` of each whole text, those that the SentencePiece library gives, and ``restored``.
 
-    ``model_file`` is a path on the driver and defaults to ``piece_bpe_32k.model``
-    in the folder TOKENIZER_DIR.  A null text counts as empty and has no ids.
-    An existing column named ``into`` is replaced.
+    ``restored`` tells whether decoding the ids gives the text again, which only
+    fails where the text itself holds the vocabulary's space mark or the model
+    normalises characters.  ``model_file`` is a path on the driver and defaults to
+    ``piece_bpe_32k.model`` in the folder TOKENIZER_DIR.  A null text counts as
+    empty and has no ids.  Columns of the two names are replaced.
     """
     model = docs.sparkSession.sparkContext.broadcast(_model_bytes(model_file))
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("piece_ids array<int>, restored boolean")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         m = _shared_model(model.value)
         for texts in batches:
             gc.disable()  # words and ids hold no cycles, and there are millions of them
-            parts = (texts.iloc[a : a + TEXTS].fillna("").to_list() for a in range(0, len(texts), TEXTS))
-            ids = [np.array(row, np.int32) for part in parts for row in m.encode(part)]
+            ids, restored = [], []
+            for a in range(0, len(texts), TEXTS):
+                part = texts.iloc[a : a + TEXTS].fillna("").to_list()
+                for text, row in zip(part, m.encode(part)):
+                    restored.append(m.decode([row])[0] == text)
+                    ids.append(np.array(row, np.int32))
             gc.enable()
-            yield pd.Series(ids, dtype=object)
+            yield pd.DataFrame({"piece_ids": pd.Series(ids, dtype=object), "restored": restored})
 
-    return docs.withColumn(into, encode(F.col("text")))
+    return with_fields(docs, encode(F.col("text")), ["piece_ids", "restored"])
 
 
 def decode_pieces(encoded: DataFrame, model_file: str | None = None, ids: str = "piece_ids", into: str = "decoded") -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cadenza.llm.exact_dedup import exact_duplicates
 from cadenza.llm.line_dedup import drop_repeated_lines
-from cadenza.llm.pieces import decode_pieces, encode_pieces
+from cadenza.llm.pieces import encode_pieces
 from cadenza.llm.simhash_dedup import near_duplicates
 from cadenza.llm.source_mixing import with_copies
 from cadenza.llm.tables import held_out, labelled_sample, table
@@ -66,9 +66,8 @@ def equal_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SentencePiece ids, and whether decoding them restores the text."""
-    pieces = decode_pieces(encode_pieces(table(spark, data_dir, "documents").select("doc_id", "text")))
-    restored = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return pieces.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), restored.alias("restored"))
+    pieces = encode_pieces(table(spark, data_dir, "documents").select("doc_id", "text"))
+    return pieces.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), "restored")
 
 
 def context_limits(spark: SparkSession, data_dir: str) -> DataFrame:

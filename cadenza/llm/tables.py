@@ -10,6 +10,12 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def with_fields(docs: DataFrame, made: Column, names: list[str]) -> DataFrame:
+    """``docs`` with the fields of a struct as columns, in place of columns of the same names."""
+    kept = [f"_made.`{c}`" if c in names else f"`{c}`" for c in docs.columns]
+    return docs.withColumn("_made", made).select(*kept, *(f"_made.{n}" for n in names if n not in docs.columns))
+
+
 def held_out(doc_id: str = "doc_id") -> Column:
     """True for the third of ids kept for evaluation: crc32 of the id as text, modulo 3, is 1."""
     third = F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3
