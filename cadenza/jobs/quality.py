@@ -62,15 +62,12 @@ def users_dim_upsert(spark: SparkSession, data_dir: str, batches: int = 3) -> Da
     wh = new_warehouse(spark, "users-upsert")
     wh.create_side_table("users_current", merges.USERS_CURRENT_DDL)
     lo, hi = events.agg(F.min("ts"), F.max("ts")).first()
-    table = wh.qualified("users_current")
     if lo is not None:
         width = (hi - lo) // batches + 1
         for k in reversed(range(batches)):
             batch = events.where((F.col("ts") >= lo + k * width) & (F.col("ts") < lo + (k + 1) * width))
-            current = spark.table(table).drop("load_batch")
-            merged = merges.merge_users(current, batch).checkpoint()
-            wh.write_side("users_current", merged, "current")
-    return spark.table(table).drop("load_batch")
+            wh.replace_side("users_current", merges.merge_users(wh.side("users_current"), batch).checkpoint())
+    return wh.side("users_current")
 
 
 def songs_dim_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,15 +76,14 @@ def songs_dim_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     _, catalog = staging(spark, data_dir)
     wh = new_warehouse(spark, "songs-merge")
     wh.create_side_table("songs_current", "song_id STRING, title STRING, artist_id STRING, year INT, duration DECIMAL(18,0)")
-    table = wh.qualified("songs_current")
     old = merges.newest_song_records(catalog).select(
         "song_id", "title", "artist_id", "year", F.col("duration").cast(schemas.WHOLE).alias("duration")
     )
-    wh.write_side("songs_current", old, "current")
+    wh.replace_side("songs_current", old)
     new = jsonsongs.good_records(jsonsongs.parse_song_files(tables.song_files(spark, data_dir)))
     merged = merges.merge_songs(catalog, new).checkpoint()
-    wh.write_side("songs_current", merged, "current")
-    return spark.table(table).drop("load_batch")
+    wh.replace_side("songs_current", merged)
+    return wh.side("songs_current")
 
 
 DUPLICATE_DIMENSION_KEYS_SQL = f"""WITH {STAR_SQL}

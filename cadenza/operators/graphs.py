@@ -36,7 +36,8 @@ def dense_index(df: DataFrame, col: str, name: str) -> DataFrame:
     spark = df.sparkSession
     values = df.select(col).distinct()
     rdd = values.rdd.zipWithIndex().map(lambda r: (r[0][0], int(r[1])))
-    return spark.createDataFrame(rdd, values.schema.add(name, "long"))
+    # Written before its first use: a second evaluation could number the values otherwise.
+    return spark.createDataFrame(rdd, values.schema.add(name, "long")).checkpoint()
 
 
 def cooccurrence(pairs: DataFrame, group: str, item: str, min_count: int) -> DataFrame:
@@ -174,6 +175,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_ite
         ).first()[0]
         ranks.unpersist()
         ranks = new
-        if change is not None and change < tol:
+        if change is None or change < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {change} after {max_iter} rounds")
     return ranks.join(nodes, "node").select("node", "rank", "degree")

@@ -277,9 +277,11 @@ def churned_users(events: DataFrame) -> DataFrame:
         .groupBy("userId")
         .agg(
             F.max("churn_ts").alias("churn_ts"),
-            # 'paid' sorts above 'free', so the greatest level at the churn
-            # instant lets 'paid' win a tie.
-            F.max(F.when(F.col("ts") == F.col("churn_ts"), F.col("level"))).alias("level_at_churn"),
+            # Of several levels at that instant 'paid' wins, then the greatest.
+            F.coalesce(
+                F.max(F.when((F.col("ts") == F.col("churn_ts")) & (F.col("level") == F.lit("paid")), F.col("level"))),
+                F.max(F.when(F.col("ts") == F.col("churn_ts"), F.col("level"))),
+            ).alias("level_at_churn"),
             _count_if(_is_play() & (F.col("ts") < F.col("churn_ts"))).alias("plays_before"),
             F.min("ts").alias("first_ts"),
         )

@@ -68,5 +68,12 @@ def approx_top_songs(events: DataFrame, k: int = 100) -> DataFrame:
 
 
 def sampled_plays(events: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """Each play kept independently with probability ``fraction`` (Bernoulli sample)."""
-    return plays(events).sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Each play kept independently with probability ``fraction`` (Bernoulli sample).
+
+    ``events`` is read from files.  A hash of the seed and a row's file and
+    position decides, so the same seed keeps the same rows however the files are
+    split into tasks.
+    """
+    drawn = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    kept = F.pmod(drawn, F.lit(1 << 40)) < F.lit(int(fraction * (1 << 40)))
+    return plays(events.where(kept))

@@ -29,8 +29,6 @@ log = logging.getLogger(__name__)
 
 CANCEL_PAGE = "Cancellation Confirmation"
 SUBMIT_UPGRADE_PAGE = "Submit Upgrade"
-# Accounts with at most this many played songs get n + LIGHT_PLAYED candidates.
-LIGHT_PLAYED = 50
 
 # Pages whose visit counts describe behaviour: the log's page vocabulary.
 BEHAVIOUR_PAGES = (
@@ -220,7 +218,7 @@ def recommend_songs(songplays: DataFrame, n: int = 10, rank: int = 16, seed: int
     songs = counts.select("song_id").distinct()
     index = spark.createDataFrame(
         songs.rdd.zipWithIndex().map(lambda r: (r[0][0], int(r[1]))), "song_id string, item int"
-    )
+    ).checkpoint()  # a second evaluation could number the songs otherwise
     ratings = counts.join(index, "song_id")
     als = ALS(
         userCol="user_id",
@@ -237,14 +235,15 @@ def recommend_songs(songplays: DataFrame, n: int = 10, rank: int = 16, seed: int
     played = ratings.select("user_id", "item")
     per_user = played.groupBy("user_id").agg(F.count("*").alias("n_played")).checkpoint()
     total_items = index.count()
-    # Most accounts need few extra candidates; only heavy listeners ask for
-    # more, so no account's list is cut short by songs it already played.
-    light = per_user.where(F.col("n_played") <= F.lit(LIGHT_PLAYED))
-    heavy = per_user.where(F.col("n_played") > F.lit(LIGHT_PLAYED))
-    widest = heavy.agg(F.max("n_played")).first()[0]
-    tiers = [(light, min(total_items, n + LIGHT_PLAYED))]
-    if widest is not None:
-        tiers.append((heavy, min(total_items, n + int(widest))))
+    # Accounts are grouped by powers of two of what they played, so no list is
+    # much longer than its account needs and none is cut short by played songs.
+    widest = per_user.agg(F.max("n_played")).first()[0] or 0
+    tiers = []
+    for power in range(int(widest).bit_length()):
+        group = per_user.where((F.col("n_played") >= 1 << power) & (F.col("n_played") < 2 << power))
+        tiers.append((group, min(total_items, n + (2 << power))))
+    if not tiers:
+        return spark.createDataFrame([], "user_id int, rank int, song_id string, score double")
     recs = None
     for users, k in tiers:
         part = model.recommendForUserSubset(users.select("user_id"), k)

@@ -29,6 +29,8 @@ from cadenza.plans import star
 BATCH = "load_batch"
 RUN_LOG = "load_log"
 KEY_MARKS = "songplay_key_marks"
+#: Which batch of a replaced side table is current.
+VERSIONS = "table_versions"
 
 # Step order of a full run: staging first, then the star, times last.
 STEPS = ("staging_events", "staging_songs", "songplays", "users", "songs", "artists", "times")
@@ -62,12 +64,16 @@ class Warehouse:
             "(run_id STRING, step STRING, finished_at TIMESTAMP) USING parquet"
         )
         self.create_side_table(KEY_MARKS, "next_key BIGINT")
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.qualified(VERSIONS)} (name STRING, version STRING, nth BIGINT) USING parquet"
+        )
 
     def drop_tables(self) -> None:
         for spec in schemas.ALL_TABLES:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(spec.name)}")
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(RUN_LOG)}")
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(KEY_MARKS)}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(VERSIONS)}")
 
     def reset(self) -> None:
         """Drop all seven tables, then create them empty."""
@@ -78,9 +84,6 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name)).drop(BATCH)
 
-    def table_without(self, name: str, batch: str) -> DataFrame:
-        return self.spark.table(self.qualified(name)).where(F.col(BATCH) != F.lit(batch)).drop(BATCH)
-
     def append(self, name: str, df: DataFrame, batch: str, checked: bool = True) -> None:
         """Write ``df`` as batch ``batch`` of table ``name``, by column position."""
         spec = schemas.SPECS[name]
@@ -112,15 +115,47 @@ class Warehouse:
         """Replace batch ``batch`` of a side table with ``df`` (by column position)."""
         self._overwrite_batch(name, df, batch)
 
+    def replace_side(self, name: str, df: DataFrame) -> None:
+        """Make ``df`` the whole content of a side table; if the write fails, the old content stays.
+
+        The rows become a new batch first.  One committed row then names it the
+        current one, and only after that the older batches go.
+        """
+        version = f"v{uuid.uuid4().hex[:12]}"
+        self._overwrite_batch(name, df, version)
+        session = df.sparkSession
+        session.sql(
+            f"INSERT INTO {self.qualified(VERSIONS)} "
+            f"SELECT '{name}', '{version}', COALESCE(MAX(nth), 0) + 1 FROM {self.qualified(VERSIONS)} WHERE name = '{name}'"
+        )
+        for row in session.sql(f"SHOW PARTITIONS {self.qualified(name)}").collect():
+            old = row[0].split("=", 1)[1]
+            if old != version:
+                session.sql(f"ALTER TABLE {self.qualified(name)} DROP IF EXISTS PARTITION (`{BATCH}` = '{old}')")
+
+    def side(self, name: str) -> DataFrame:
+        """The current content of a table that ``replace_side`` writes; empty before the first write."""
+        log = self.spark.table(self.qualified(VERSIONS)).where(F.col("name") == F.lit(name))
+        version = log.agg(F.max_by("version", "nth")).first()[0]
+        return self.spark.table(self.qualified(name)).where(F.col(BATCH) == F.lit(version or "")).drop(BATCH)
+
     def next_songplay_key(self, batch: str) -> int:
         """One above every key of the other stored fact batches.
 
-        Read from a small table holding one mark per batch, so no load scans
-        the key column of the whole fact.
+        Read from a small table holding one mark per batch, so no load scans the
+        key column of the whole fact.  A load that stopped between its rows and
+        its mark leaves a batch without one; only such batches are scanned.
         """
         marks = self.spark.table(self.qualified(KEY_MARKS)).where(F.col(BATCH) != F.lit(batch))
-        top = marks.agg(F.max("next_key")).first()[0]
-        return int(top or 0)
+        top = int(marks.agg(F.max("next_key")).first()[0] or 0)
+        stored = {r[0].split("=", 1)[1] for r in self.spark.sql(f"SHOW PARTITIONS {self.qualified('songplays')}").collect()}
+        marked = {r[0].split("=", 1)[1] for r in self.spark.sql(f"SHOW PARTITIONS {self.qualified(KEY_MARKS)}").collect()}
+        unmarked = sorted(stored - marked - {batch})
+        if unmarked:
+            fact = self.spark.table(self.qualified("songplays")).where(F.col(BATCH).isin(unmarked))
+            highest = fact.agg(F.max("songplay_id")).first()[0]
+            top = max(top, 0 if highest is None else int(highest) + 1)
+        return top
 
     def mark_songplay_keys(self, batch: str, first: int) -> None:
         """Record the key above batch ``batch``'s largest (read from that partition only)."""

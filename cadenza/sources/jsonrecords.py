@@ -72,32 +72,56 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | text.rlike(r"^\s*$")
 
 
+#: A number as JSON writes it; white space around it, as in a quoted value, is ignored.
+JSON_NUMBER = r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?"
+#: One whose digits after the point, if any, are all zero.
+WHOLE_DIGITS = r"-?[0-9]+(\.0*)?"
+
+
 def structure_error(text: Column) -> Column:
     """Why ``text`` is not exactly one JSON object without repeated keys, or NULL.
 
     For use on small inputs or inside lambdas; ``parse_records`` computes the
     same rule once per record with staged columns.
     """
-    return _structure_reason(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))), F.json_object_keys(text))
+    return _structure_reason(_value_count(text), F.json_object_keys(text), _is_json(text))
+
+
+def _value_count(text: Column) -> Column:
+    """How many JSON values ``text`` holds; NULL if it also closes the brackets put around it."""
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    followed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
+    return F.when(followed == alone + 1, alone)
+
 
+def _is_json(text: Column) -> Column:
+    """Whether ``text`` is JSON by the letter: no single quotes, no raw control characters."""
+    return F.try_parse_json(text).isNotNull()
 
-def _structure_reason(count: Column, keys: Column) -> Column:
+
+def _structure_reason(count: Column, keys: Column, valid: Column) -> Column:
     return (
         F.when(count.isNull() | (count != 1), F.lit("not exactly one JSON value"))
         .when(keys.isNull(), F.lit("not a JSON object"))
         .when(F.size(keys) != F.size(F.array_distinct(keys)), F.lit("repeated key"))
+        .when(~valid, F.lit("not exactly one JSON value"))
     )
 
 
+def _number(text: Column) -> Column:
+    """``text`` without white space around it if it is a JSON number, else NULL."""
+    return F.when(F.trim(text).rlike(f"^{JSON_NUMBER}$"), F.trim(text))
+
+
 def _whole_number(text: Column, lo: int, hi: int, name: str, bits: int) -> tuple[Column, Column]:
-    d = text.try_cast(T.DecimalType(38, 9))
-    value = F.when(
-        d.isNotNull() & (d == F.floor(d)) & (d >= F.lit(lo)) & (d <= F.lit(hi)),
-        d.cast(T.LongType()),
-    )
+    number = _number(text)
+    d = number.try_cast(T.DecimalType(38, 9))
+    # The decimal rounds digits beyond the ninth, so wholeness is read from the text.
+    whole = F.when(number.rlike("[eE]"), d == F.floor(d)).otherwise(number.rlike(f"^{WHOLE_DIGITS}$"))
+    value = F.when(whole & (d >= F.lit(lo)) & (d <= F.lit(hi)), d.cast(T.LongType()))
     error = (
         F.when(d.isNull(), F.lit(f"{name}: not a number"))
-        .when(d != F.floor(d), F.lit(f"{name}: not a whole number"))
+        .when(~whole, F.lit(f"{name}: not a whole number"))
         .when((d < F.lit(lo)) | (d > F.lit(hi)), F.lit(f"{name}: outside {bits} bits"))
     )
     return value, error
@@ -123,7 +147,7 @@ def _convert(text: Column, rule: FieldRule) -> tuple[Column, Column]:
         v, e = _whole_number(text, lo, hi, rule.name, bits)
         return F.when(usable, v).cast(t), F.when(usable, e)
     if isinstance(t, (T.DoubleType, T.FloatType)):
-        v = text.try_cast(t)
+        v = _number(text).try_cast(t)
         return F.when(usable, v), F.when(usable & v.isNull(), F.lit(f"{rule.name}: not a number"))
     raise TypeError(f"unsupported column type {t}")
 
@@ -142,11 +166,12 @@ def parse_records(df: DataFrame, text: str, rules: list[FieldRule], keep: list[s
     staged = df.select(
         *keep,
         t.alias("_text"),
-        F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))).alias("_count"),
+        _value_count(t).alias("_count"),
         F.json_object_keys(t).alias("_keys"),
+        _is_json(t).alias("_valid"),
     )
     staged = staged.select(
-        *keep, "_text", _structure_reason(F.col("_count"), F.col("_keys")).alias("_structural")
+        *keep, "_text", _structure_reason(F.col("_count"), F.col("_keys"), F.col("_valid")).alias("_structural")
     )
     staged = staged.select(
         *keep,
@@ -189,10 +214,11 @@ def json_objects(df: DataFrame, text: str, keep: list[str]) -> DataFrame:
     staged = df.where(~is_blank(t)).select(
         *keep,
         t.alias("_text"),
-        F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))).alias("_count"),
+        _value_count(t).alias("_count"),
         F.json_object_keys(t).alias("_keys"),
+        _is_json(t).alias("_valid"),
     )
-    staged = staged.where(_structure_reason(F.col("_count"), F.col("_keys")).isNull())
+    staged = staged.where(_structure_reason(F.col("_count"), F.col("_keys"), F.col("_valid")).isNull())
     return staged.select(*keep, F.try_parse_json("_text").alias("_doc"))
 
 
@@ -211,6 +237,7 @@ def rules_sql(columns: list[tuple[str, T.DataType]], limits: dict[str, int]) ->
     values, errors = [], []
     for name, dtype in columns:
         txt = f"json_extract_string(o, '$.\"{name}\"')"
+        num = f"CASE WHEN regexp_full_match(trim({txt}), '{JSON_NUMBER}') THEN trim({txt}) END"
         kind = dtype.simpleString()
         if kind == "string":
             limit = limits[name]
@@ -219,13 +246,13 @@ def rules_sql(columns: list[tuple[str, T.DataType]], limits: dict[str, int]) ->
             continue
         usable = f"({txt} IS NOT NULL AND {txt} <> '')"
         if kind in ("double", "float"):
-            v = f"TRY_CAST({txt} AS {'DOUBLE' if kind == 'double' else 'FLOAT'})"
+            v = f"TRY_CAST({num} AS {'DOUBLE' if kind == 'double' else 'FLOAT'})"
             values.append(f"CASE WHEN {usable} THEN {v} END AS \"{name}\"")
             errors.append(f"CASE WHEN {usable} AND {v} IS NULL THEN '{name}: not a number' END")
             continue
         lo, hi, bits = (INT_RANGE[0], INT_RANGE[1], 32) if kind == "int" else (LONG_RANGE[0], LONG_RANGE[1], 64)
         sql_type = "INTEGER" if bits == 32 else "BIGINT"
-        d = f"TRY_CAST({txt} AS DECIMAL(38,9))"
+        d = f"TRY_CAST({num} AS DECIMAL(38,9))"
         values.append(
             f"CASE WHEN {usable} AND {d} = floor({d}) AND {d} BETWEEN {lo} AND {hi} THEN CAST({d} AS {sql_type}) END AS \"{name}\""
         )
