@@ -149,10 +149,10 @@ class PieceModel:
         best[:, 0] = 0
         back = np.zeros((rows, length + 1), np.int64)
         for end in range(1, length + 1):
-            sizes = np.arange(1, min(fits.shape[2] - 1, end) + 1)
+            sizes = np.arange(min(fits.shape[2] - 1, end), 0, -1)  # of equal scores the longest piece wins
             ids = fits[:, end - sizes, sizes]
             gain = np.where(ids >= 0, self.scores[ids], -np.inf)
-            gain[:, 0] = np.where(ids[:, 0] >= 0, gain[:, 0], unknown)
+            gain[:, -1] = np.where(ids[:, -1] >= 0, gain[:, -1], unknown)
             total = best[:, end - sizes] + gain
             pick = total.argmax(axis=1)
             best[:, end], back[:, end] = total[np.arange(rows), pick], sizes[pick]
