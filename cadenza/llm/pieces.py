@@ -38,9 +38,9 @@ LONG = 64
 #: Characters of the words in one array; its tables then fit a core's cache.
 CHARACTERS = 1 << 14
 #: Words a task remembers; beyond it starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 #: Texts that a task splits into words at a time.
-TEXTS = 1024
+TEXTS = 512
 #: What an unknown character costs below the worst piece.
 UNKNOWN_COST = 10.0
 
@@ -111,7 +111,7 @@ class PieceModel:
             raise ValueError("two pieces share a hash")
         self.likely = np.zeros(1 << 22, bool)  # most substrings are no piece, and this tells without a search
         self.likely[self.keys >> np.uint64(42)] = True
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}  # the ids of a word, as 32-bit integers
 
     @staticmethod
     def _codes(words: list[str]) -> np.ndarray:
@@ -205,7 +205,7 @@ class PieceModel:
                 offer(before[i])
         return [p for p in parts if p]
 
-    def _ids(self, parts: Iterable[str]) -> tuple[int, ...]:
+    def _ids(self, parts: Iterable[str]) -> bytes:
         out: list[int] = []
         for part in parts:
             if part in self.pieces:
@@ -214,7 +214,7 @@ class PieceModel:
                 out.extend(self.bytes[b] for b in part.encode("utf-8", "replace"))
             else:
                 out.append(self.unknown)
-        return tuple(out)
+        return np.array(out, np.int32).tobytes()
 
     def learn(self, words: Iterable[str]) -> None:
         """Encode words not yet known, those of equal length together."""
@@ -235,24 +235,24 @@ class PieceModel:
                 ids = fits[row, start, np.minimum(size, fits.shape[2] - 1)]
                 odd = set(row[ids < 0].tolist())  # rows with characters that are no piece
                 ends = np.cumsum(np.bincount(row, minlength=len(part))).tolist()
-                ids, begin = ids.tolist(), 0
+                ids, begin = ids.tobytes(), 0
                 for i, (word, end) in enumerate(zip(part, ends)):
                     if i in odd:
                         at = zip(start[begin:end].tolist(), size[begin:end].tolist())
                         self.known[word] = self._ids(word[a : a + n] for a, n in at)
                     else:
-                        self.known[word] = tuple(ids[begin:end])
+                        self.known[word] = ids[4 * begin : 4 * end]
                     begin = end
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Piece ids of each text."""
         split = [_words(t) for t in self.library.normalize(texts)]
         if len(self.known) > REMEMBERED:
             self.known.clear()
         self.learn(set(chain.from_iterable(split)).difference(self.known))
-        return [list(chain.from_iterable(map(self.known.__getitem__, words))) for words in split]
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in split]
 
-    def decode(self, ids: list[list[int]]) -> list[str]:
+    def decode(self, ids: Iterable[np.ndarray]) -> list[str]:
         """The texts that ids stand for."""
         if not hasattr(self, "spelled"):
             p = self.library
@@ -263,7 +263,7 @@ class PieceModel:
                 if p.is_control(i):
                     self.spelled[i] = b""
             self.spelled[self.unknown] = " ⁇ ".encode()
-        out = [b"".join(map(self.spelled.__getitem__, row)).decode("utf-8", "replace") for row in ids]
+        out = [b"".join(map(self.spelled.__getitem__, row.tolist())).decode("utf-8", "replace") for row in ids]
         return [t[1:] if t[:1] == " " else t for t in out]  # the space that normalising puts in front
 
 
@@ -299,7 +299,7 @@ def encode_pieces(docs: DataFrame, model_file: str | None = None) -> DataFrame:
                 part = texts.iloc[a : a + TEXTS].fillna("").to_list()
                 for text, row in zip(part, m.encode(part)):
                     restored.append(m.decode([row])[0] == text)
-                    ids.append(np.array(row, np.int32))
+                    ids.append(row)
             gc.enable()
             yield pd.DataFrame({"piece_ids": pd.Series(ids, dtype=object), "restored": restored})
 
@@ -314,6 +314,6 @@ def decode_pieces(encoded: DataFrame, model_file: str | None = None, ids: str =
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         m = _shared_model(model.value)
         for rows in batches:
-            yield pd.Series([m.decode([[] if r is None else r.tolist()])[0] for r in rows], dtype=object)
+            yield pd.Series([m.decode([np.zeros(0, int) if r is None else r])[0] for r in rows], dtype=object)
 
     return encoded.withColumn(into, decode(F.col(ids)))

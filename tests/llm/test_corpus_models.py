@@ -123,7 +123,10 @@ def test_unigram_models_take_the_best_path():
     model = _message(*((1, p) for p in vocabulary), (2, _message((3, 1))), (3, _message((1, b"identity"))))
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
     texts = ["".join(rnd.choices("abc ", k=rnd.randrange(60))) for _ in range(300)]
-    assert pieces.PieceModel(model).encode(texts) == library.encode(texts)
+    total = lambda ids: sum(library.get_score(i) for i in ids)
+    for own, theirs in zip(pieces.PieceModel(model).encode(texts), library.encode(texts)):
+        # Paths of equal score may differ.
+        assert abs(total(own.tolist()) - total(theirs)) < 1e-4 and library.decode(own.tolist()) == library.decode(theirs)
 
 
 def test_pieces_are_those_of_the_library(spark, sf001, documents):
