@@ -64,9 +64,6 @@ class Warehouse:
             "(run_id STRING, step STRING, finished_at TIMESTAMP) USING parquet"
         )
         self.create_side_table(KEY_MARKS, "next_key BIGINT")
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.qualified(VERSIONS)} (name STRING, version STRING, nth BIGINT) USING parquet"
-        )
 
     def drop_tables(self) -> None:
         for spec in schemas.ALL_TABLES:
@@ -110,6 +107,9 @@ class Warehouse:
             f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({ddl}, `{BATCH}` STRING) "
             f"USING parquet PARTITIONED BY (`{BATCH}`)"
         )
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.qualified(VERSIONS)} (name STRING, version STRING, nth BIGINT) USING parquet"
+        )
 
     def write_side(self, name: str, df: DataFrame, batch: str) -> None:
         """Replace batch ``batch`` of a side table with ``df`` (by column position)."""
