@@ -38,9 +38,9 @@ LONG = 64
 #: Characters of the words in one array; its tables then fit a core's cache.
 CHARACTERS = 1 << 14
 #: Words a task remembers; beyond it starts anew.
-REMEMBERED = 250_000
+REMEMBERED = 200_000
 #: Texts that a task splits into words at a time.
-TEXTS = 512
+TEXTS = 256
 #: What an unknown character costs below the worst piece.
 UNKNOWN_COST = 10.0
 
@@ -295,6 +295,7 @@ def encode_pieces(docs: DataFrame, model_file: str | None = None) -> DataFrame:
         for texts in batches:
             gc.disable()  # words and ids hold no cycles, and there are millions of them
             ids, restored = [], []
+            part = text = row = None
             for a in range(0, len(texts), TEXTS):
                 part = texts.iloc[a : a + TEXTS].fillna("").to_list()
                 for text, row in zip(part, m.encode(part)):
@@ -302,6 +303,7 @@ def encode_pieces(docs: DataFrame, model_file: str | None = None) -> DataFrame:
                     ids.append(row)
             gc.enable()
             yield pd.DataFrame({"piece_ids": pd.Series(ids, dtype=object), "restored": restored})
+            del texts, ids, restored, part, text, row  # before the next batch arrives
 
     return with_fields(docs, encode(F.col("text")), ["piece_ids", "restored"])
 
