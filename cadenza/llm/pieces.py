@@ -39,7 +39,7 @@ LONG = 64
 CHARACTERS = 1 << 14
 #: Words a task remembers; beyond it starts anew.
 REMEMBERED = 200_000
-#: Texts that a task splits into words at a time.
+#: Texts that a task encodes and hands on at a time.
 TEXTS = 256
 #: What an unknown character costs below the worst piece.
 UNKNOWN_COST = 10.0
@@ -293,17 +293,14 @@ def encode_pieces(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         m = _shared_model(model.value)
         for texts in batches:
-            gc.disable()  # words and ids hold no cycles, and there are millions of them
-            ids, restored = [], []
-            part = text = row = None
-            for a in range(0, len(texts), TEXTS):
+            for a in range(0, len(texts), TEXTS):  # each part leaves before the next is encoded
                 part = texts.iloc[a : a + TEXTS].fillna("").to_list()
-                for text, row in zip(part, m.encode(part)):
-                    restored.append(m.decode([row])[0] == text)
-                    ids.append(row)
-            gc.enable()
-            yield pd.DataFrame({"piece_ids": pd.Series(ids, dtype=object), "restored": restored})
-            del texts, ids, restored, part, text, row  # before the next batch arrives
+                gc.disable()  # words and ids hold no cycles, and there are millions of them
+                ids = m.encode(part)
+                restored = [m.decode([row])[0] == text for text, row in zip(part, ids)]
+                gc.enable()
+                yield pd.DataFrame({"piece_ids": pd.Series(ids, dtype=object), "restored": restored})
+            del texts  # before the next batch arrives
 
     return with_fields(docs, encode(F.col("text")), ["piece_ids", "restored"])
 
