@@ -38,7 +38,7 @@ LONG = 64
 #: Characters of the words in one array; its tables then fit a core's cache.
 CHARACTERS = 1 << 14
 #: Words a task remembers; beyond it starts anew.
-REMEMBERED = 200_000
+REMEMBERED = 600_000
 #: Texts that a task encodes and hands on at a time.
 TEXTS = 256
 #: What an unknown character costs below the worst piece.
