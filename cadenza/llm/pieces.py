@@ -24,6 +24,7 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +39,7 @@ LONG = 64
 #: Characters of the words in one array; its tables then fit a core's cache.
 CHARACTERS = 1 << 14
 #: Words a task remembers; beyond it starts anew.
-REMEMBERED = 600_000
+REMEMBERED = 400_000
 #: Texts that a task encodes and hands on at a time.
 TEXTS = 256
 #: What an unknown character costs below the worst piece.
@@ -269,7 +270,7 @@ class PieceModel:
 
 @lru_cache(maxsize=1)
 def _shared_model(model: bytes) -> PieceModel:
-    """One model for all tasks of a worker process, which so share the words it knows."""
+    """One model for all tasks of a worker process."""
     return PieceModel(model)
 
 
@@ -301,6 +302,8 @@ def encode_pieces(docs: DataFrame, model_file: str | None = None) -> DataFrame:
                 gc.enable()
                 yield pd.DataFrame({"piece_ids": pd.Series(ids, dtype=object), "restored": restored})
             del texts  # before the next batch arrives
+            pa.default_memory_pool().release_unused()
+        m.known.clear()  # idle workers would keep that memory from other jobs
 
     return with_fields(docs, encode(F.col("text")), ["piece_ids", "restored"])
 
