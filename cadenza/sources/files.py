@@ -2,7 +2,8 @@
 
 ``read_lines`` yields one row per physical line with its 1-based number, the
 shape the log loader takes; ``read_bodies`` one row per file with its text.
-Both list files recursively, so nested folders (``log/2018/11/...``) load too.
+A prefix may end inside a name, as in object stores: ``log/2018`` covers
+``log/2018/11/a.json`` and ``log/2018-12.json`` alike, at any depth.
 Each file is read whole by one task, which suits many small JSON files.
 """
 
@@ -16,7 +17,7 @@ def read_bodies(spark: SparkSession, prefix: str, pattern: str | None = None) ->
     reader = spark.read.option("recursiveFileLookup", "true")
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
-    df = reader.text(prefix, wholetext=True)
+    df = reader.text(prefix if prefix.endswith("/") else f"{prefix}*", wholetext=True)
     return df.select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("body"))
 
 

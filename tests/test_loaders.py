@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cadenza import schemas
 from cadenza.jobs import loading
+from cadenza.plans.warehouse import Warehouse
 from cadenza.sources import files, jsonlog, jsonsongs, tables
 from cadenza.sources.jsonrecords import key_path
 
@@ -138,3 +139,34 @@ def test_loads_straight_from_files(spark, tmp_path):
     assert [r.line_no for r in jsonlog.bad_rows(parsed).collect()] == [2]
     recs = jsonsongs.good_records(jsonsongs.read_song_files(spark, str(tmp_path / "song-data")))
     assert [(r.song_id, r.year) for r in recs.collect()] == [("SO1", 2001)]
+
+
+def test_files_load_into_a_named_database(spark, tmp_path):
+    # Made-up log and catalog files for the test.
+    logs, songs, mapping = tmp_path / "log" / "2018-11", tmp_path / "songs", tmp_path / "paths.json"
+    logs.mkdir(parents=True)
+    songs.mkdir()
+    play = {"page": "NextSong", "userId": "7", "firstName": "A", "lastName": "B", "level": "free"}
+    play |= {"ts": 1541121934796, "song": "T", "artist": "N", "length": 9.5, "sessionId": 3}
+    (logs / "events.json").write_text(json.dumps(play) + "\n" + json.dumps(play | {"page": "Home"}) + "\n")
+    (tmp_path / "log" / "2019-01.json").write_text("left out by the prefix")
+    song = {"song_id": "SO1", "title": "T", "artist_id": "AR1", "artist_name": "N", "year": 2001, "duration": 9.5}
+    (songs / "TR1.json").write_text(json.dumps(song))
+    mapping.write_text(json.dumps({"jsonpaths": PATHS}))
+
+    def load():
+        where = (str(tmp_path / "log" / "2018"), str(songs), str(mapping))
+        counts = loading.load_files(spark, *where, database="music_files", location=str(tmp_path / "warehouse"))
+        return {r.table_name: r.row_count for r in counts.collect()}
+
+    once = load()
+    assert once == {"staging_events": 2, "staging_songs": 1, "songplays": 1, "users": 1, "songs": 1, "artists": 1, "times": 1}
+    twice = load()  # appends, and builds the star from both loads
+    assert (twice["staging_events"], twice["staging_songs"], twice["users"]) == (4, 2, 2)
+    (logs / "events.json").write_text("not JSON")
+    with pytest.raises(PySparkException, match="bad log line"):
+        load()
+    kept = Warehouse(spark, str(tmp_path / "warehouse"), "music_files")
+    assert {r.table_name: r.row_count for r in kept.row_counts().collect()} == twice
+    kept.reset()
+    assert kept.table("songplays").count() == 0
