@@ -42,6 +42,8 @@ CHARACTERS = 1 << 14
 REMEMBERED = 400_000
 #: Texts that a task encodes and hands on at a time.
 TEXTS = 256
+#: Bits of a hash below those that lead to its place among the sorted keys.
+START_BITS = np.uint64(42)
 #: What an unknown character costs below the worst piece.
 UNKNOWN_COST = 10.0
 
@@ -105,13 +107,16 @@ class PieceModel:
         lengths = np.array([len(w) for w in words])
         for n in np.unique(lengths):
             same = np.flatnonzero(lengths == n)
-            keys[same] = self._substrings(self._codes([words[i] for i in same]), n)[:, 0]
+            *_, whole = self._substrings(self._codes([words[i] for i in same]), n)
+            keys[same] = whole[:, 0]
         order = np.argsort(keys)
         self.keys, self.key_ids = keys[order], np.array(list(self.pieces.values()), np.int32)[order]
         if len(np.unique(keys)) != len(keys):
             raise ValueError("two pieces share a hash")
-        self.likely = np.zeros(1 << 22, bool)  # most substrings are no piece, and this tells without a search
-        self.likely[self.keys >> np.uint64(42)] = True
+        starts = self.keys >> START_BITS
+        firsts, at, sharing = np.unique(starts, return_index=True, return_counts=True)
+        self.first = np.full(1 << 22, -1, np.int32)  # where keys with a hash's leading bits begin, if any do
+        self.first[firsts], self.sharing = at, int(sharing.max(initial=0))
         self.known: dict[str, bytes] = {}  # the ids of a word, as 32-bit integers
 
     @staticmethod
@@ -120,26 +125,27 @@ class PieceModel:
         return np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), "<u4").reshape(len(words), -1).astype(np.uint64)
 
     @staticmethod
-    def _substrings(codes: np.ndarray, n: int) -> np.ndarray:
-        """Hashes of all substrings of ``n`` characters, by row and start."""
-        width = codes.shape[1] - n + 1
-        out = np.full((len(codes), width), n, np.uint64)
-        for k in range(n):
-            out = (out ^ codes[:, k : k + width]) * np.uint64(0x9E3779B97F4A7C15)
+    def _substrings(codes: np.ndarray, longest: int) -> Iterator[np.ndarray]:
+        """Hashes of all substrings by row and start, for one character, two, and so on up to ``longest``."""
+        out = np.full(codes.shape, 1 << 32, np.uint64)
+        for n in range(longest):
+            out = (out[:, : codes.shape[1] - n] ^ codes[:, n:]) * np.uint64(0x9E3779B97F4A7C15)
             out ^= out >> np.uint64(29)
-        return out
+            yield out
 
     def _fits(self, codes: np.ndarray) -> np.ndarray:
         """Ids of the pieces by row, start and length, -1 where the substring is none."""
         rows, length = codes.shape
-        fits = np.full((rows, length, min(self.longest, length) + 1), -1, np.int32)
-        for n in range(1, fits.shape[2]):
-            hashes = self._substrings(codes, n)
-            row, start = np.nonzero(self.likely[hashes >> np.uint64(42)])
-            hashes = hashes[row, start]
-            at = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
-            found = self.keys[at] == hashes
-            fits[row[found], start[found], n] = self.key_ids[at[found]]
+        longest = min(self.longest, length)
+        fits = np.full((rows, length, longest + 1), -1, np.int32)
+        for n, hashes in enumerate(self._substrings(codes, longest), 1):
+            first = self.first[hashes >> START_BITS]
+            row, start = np.nonzero(first >= 0)  # most substrings are no piece and end here
+            first, hashes = first[row, start], hashes[row, start]
+            for k in range(self.sharing):
+                at = np.minimum(first + k, len(self.keys) - 1)
+                found = self.keys[at] == hashes
+                fits[row[found], start[found], n] = self.key_ids[at[found]]
         return fits
 
     def _viterbi(self, fits: np.ndarray) -> np.ndarray:
@@ -168,20 +174,28 @@ class PieceModel:
     def _merge(self, fits: np.ndarray) -> np.ndarray:
         """The same for merges: in each row, again and again, the adjacent pair that makes the best piece."""
         rows, length, widest = fits.shape
-        sizes, every = np.ones((rows, length), np.int64), np.arange(length)
+        scores = np.append(self.scores, -np.inf)  # the last is that of id -1
+        # One more place, before the first part and after the last, too wide to join with any.
+        sizes, before = np.ones((rows, length + 1), np.int64), np.tile(np.arange(-1, length), (rows, 1))
+        sizes[:, length] = widest
+        gain = np.full((rows, length + 1), -np.inf)  # by part, what joining it with the next one scores
+        if widest > 2:
+            gain[:, :length] = scores[fits[:, :, 2]]
         left = np.arange(rows)
-        while len(left) and length > 1:
-            own = sizes[left]
-            after = np.minimum(every + own, length - 1)
-            joined = own + np.where(every + own < length, np.take_along_axis(own, after, axis=1), widest)
-            ids = np.where((own > 0) & (joined < widest), fits[left[:, None], every, np.minimum(joined, widest - 1)], -1)
-            scores = np.where(ids >= 0, self.scores[ids], -np.inf)
-            pick = scores.argmax(axis=1)
-            some = np.take_along_axis(ids, pick[:, None], axis=1)[:, 0] >= 0
+        while True:
+            pick = gain[left].argmax(axis=1)
+            some = gain[left, pick] > -np.inf
             left, pick = left[some], pick[some]
+            if not len(left):
+                return sizes[:, :length]
             second = pick + sizes[left, pick]
-            sizes[left, pick], sizes[left, second] = joined[some, pick], 0
-        return sizes
+            after = second + sizes[left, second]
+            sizes[left, pick], sizes[left, second] = after - pick, 0
+            gain[left, second], before[left, after] = -np.inf, pick
+            for part, following in ((pick, after), (before[left, pick], pick)):
+                joined = sizes[left, part] + sizes[left, following]
+                ids = np.where(joined < widest, fits[left, np.minimum(part, length - 1), np.minimum(joined, widest - 1)], -1)
+                gain[left, part] = scores[ids]
 
     def _merge_long(self, word: str) -> list[str]:
         """The parts of one long word by the same merges, with a queue of pairs."""
@@ -290,17 +304,20 @@ def encode_pieces(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     """
     model = docs.sparkSession.sparkContext.broadcast(_model_bytes(model_file))
 
-    @F.pandas_udf("piece_ids array<int>, restored boolean")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("piece_ids array<int>, restored boolean")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         m = _shared_model(model.value)
         for texts in batches:
             for a in range(0, len(texts), TEXTS):  # each part leaves before the next is encoded
-                part = texts.iloc[a : a + TEXTS].fillna("").to_list()
+                part = [text or "" for text in texts[a : a + TEXTS].to_pylist()]
                 gc.disable()  # words and ids hold no cycles, and there are millions of them
                 ids = m.encode(part)
                 restored = [m.decode([row])[0] == text for text, row in zip(part, ids)]
                 gc.enable()
-                yield pd.DataFrame({"piece_ids": pd.Series(ids, dtype=object), "restored": restored})
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                yield pa.StructArray.from_arrays(
+                    [pa.ListArray.from_arrays(ends, np.concatenate(ids)), pa.array(restored)], ["piece_ids", "restored"]
+                )
             del texts  # before the next batch arrives
             pa.default_memory_pool().release_unused()
         m.known.clear()  # idle workers would keep that memory from other jobs
