@@ -1,108 +1,68 @@
 """Graph operators: co-occurrence counts, connected components, PageRank.
 
-Co-occurrence.  Counting, for every pair of items, the accounts that touched
-both is the Gram product ``A^T A`` of the sparse account-by-item incidence
-matrix ``A``.  Expanding each account's items into all their pairs would
-make one heavy account cost the square of its item count in one task;
-MLlib's block matrix multiply instead splits ``A`` into fixed-size blocks and
-sums block products, so work per task is bounded by the block size.  Items
-with fewer than ``min_count`` accounts cannot reach the threshold and are
-dropped before the product (exact pruning).
+Co-occurrence.  Two items that share at least ``t`` groups share one outside of
+any ``t - 1`` groups.  So the largest groups, whose pairs are by far the most
+numerous, never make pairs: every item carries a bit for each of them, and two
+items' common bits are added to the groups that the others count.  Members of
+the other groups meet block by block, which bounds the pairs of a join key.
 
 Components and PageRank iterate DataFrame joins and aggregations; lineage is
-cut with reliable checkpoints in the cluster's checkpoint folder.
+cut with tables or reliable checkpoints in the cluster's checkpoint folder.
 """
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.mllib.linalg import SparseMatrix
-from pyspark.mllib.linalg.distributed import BlockMatrix
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.session import ensure_checkpoint_dir, stored
 
+#: Members of a group that meet others at a time, on average.
 BLOCK = 1024
+#: Large groups that fit the bits of a long.
+BITS = 63
 CHECKPOINT_EVERY = 10
 
 
-def _padded(n: int) -> int:
-    return max(1, -(-n // BLOCK)) * BLOCK
-
-
-def dense_index(df: DataFrame, col: str, name: str) -> DataFrame:
-    """Distinct values of ``col`` numbered 0..n-1, computed distributed."""
-    spark = df.sparkSession
-    values = df.select(col).distinct()
-    rdd = values.rdd.zipWithIndex().map(lambda r: (r[0][0], int(r[1])))
-    # Written before its first use: a second evaluation could number the values otherwise.
-    return spark.createDataFrame(rdd, values.schema.add(name, "long")).checkpoint()
-
-
 def cooccurrence(pairs: DataFrame, group: str, item: str, min_count: int) -> DataFrame:
-    """(item_a, item_b, count): items sharing at least ``min_count`` groups, a < b.
+    """(item_a, item_b, n): items sharing at least ``min_count`` groups, a < b.
 
-    ``pairs`` holds (group, item) memberships; repeats are ignored.
+    ``pairs`` holds (group, item) memberships; repeats and nulls are ignored.
     """
-    ensure_checkpoint_dir(pairs.sparkSession)
-    links = pairs.where(F.col(group).isNotNull() & F.col(item).isNotNull()).select(group, item).distinct()
-    popular = links.groupBy(item).count().where(F.col("count") >= F.lit(min_count)).select(item)
-    links = links.join(popular, item, "left_semi").checkpoint()
-    items = dense_index(links, item, "j")
-    groups = dense_index(links, group, "i")
-    coords = links.join(items, item).join(groups, group).select("i", "j")
-    # One row per (block row, block column) holding its local coordinates, so
-    # Python builds one sparse matrix per block rather than one object per cell.
-    per_block = coords.groupBy(
-        F.floor(F.col("i") / BLOCK).cast("int").alias("bi"), F.floor(F.col("j") / BLOCK).cast("int").alias("bj")
-    ).agg(F.collect_list(F.col("i") % BLOCK).alias("r"), F.collect_list(F.col("j") % BLOCK).alias("c"))
-    n_groups = groups.count()
-    n_items = items.count()
-    block = BLOCK
-
-    def sparse_block(row):
-        # Defined here so Spark ships it by value to the Python workers.
-        r = np.asarray(row.r, dtype=np.int64)
-        c = np.asarray(row.c, dtype=np.int64)
-        order = np.lexsort((r, c))
-        r, c = r[order], c[order]
-        col_ptrs = np.searchsorted(c, np.arange(block + 1))
-        return (row.bi, row.bj), SparseMatrix(block, block, col_ptrs, r, np.ones(len(r)))
-
-    a = BlockMatrix(
-        per_block.rdd.map(sparse_block),
-        BLOCK,
-        BLOCK,
-        _padded(n_groups),
-        _padded(n_items),
-    ).cache()
-    gram = a.transpose().multiply(a)
-    threshold = float(min_count)
-
-    def strong_cells(block):
-        # Only cells at or above the threshold, upper triangle, leave the JVM.
-        (bi, bj), mat = block
-        if bi > bj:
-            return []
-        arr = mat.toArray()
-        rows, cols = np.nonzero(arr >= threshold)
-        out = []
-        for r, c in zip(rows.tolist(), cols.tolist()):
-            i, j = bi * BLOCK + r, bj * BLOCK + c
-            if i < j:
-                out.append((i, j, int(round(arr[r, c]))))
-        return out
-
     spark = pairs.sparkSession
-    out = spark.createDataFrame(gram.blocks.flatMap(strong_cells), "ja long, jb long, n long")
-    ia = items.select(F.col(item).alias("item_a"), F.col("j").alias("ja"))
-    ib = items.select(F.col(item).alias("item_b"), F.col("j").alias("jb"))
-    named = out.join(ia, "ja").join(ib, "jb").select("item_a", "item_b", "n")
-    # Order each pair by the items' own values, a before b.
-    return named.select(
-        F.least("item_a", "item_b").alias("item_a"), F.greatest("item_a", "item_b").alias("item_b"), "n"
+    links = pairs.select(F.col(group).alias("g"), F.col(item).alias("item")).dropna().distinct()
+    links = stored(links, "memberships")
+    sizes = links.groupBy("g").agg(F.count("*").alias("size"))
+    largest = sizes.orderBy(F.desc("size"), "g").limit(min(min_count - 1, BITS))
+    largest = largest.agg(F.collect_list("g").alias("all")).select(F.posexplode("all").alias("bit", "g"))
+    tagged = links.join(F.broadcast(largest), "g", "left")  # at most BITS rows; other groups have no bit
+    items = tagged.groupBy("item").agg(
+        F.count("*").alias("groups"),
+        F.coalesce(F.bit_or(F.expr("shiftleft(1L, bit)")), F.lit(0)).alias("bits"),
+    )
+    members = (
+        tagged.where("bit IS NULL")
+        .join(items.where(F.col("groups") >= min_count), "item")
+        .join(sizes, "g")
+        .select("g", "item", "bits", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
+        .withColumn("own", F.pmod(F.xxhash64("item"), "blocks").cast("int"))
     )
+    members = stored(members, "group-members")
+    # A few rows make very many pairs, so their size must not decide on the number of tasks.
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    a = members.select(
+        "g", F.col("own").alias("x"), F.explode(F.sequence("own", F.col("blocks") - 1)).alias("y"), F.struct("item", "bits").alias("a")
+    ).repartition(tasks, "g", "x", "y")
+    b = members.select(
+        "g", F.explode(F.sequence(F.lit(0), "own")).alias("x"), F.col("own").alias("y"), F.struct("item", "bits").alias("b")
+    ).repartition(tasks, "g", "x", "y")
+    met = a.join(b, ["g", "x", "y"]).where("x < y or a.item < b.item")
+    counted = met.groupBy(
+        F.least("a.item", "b.item").alias("item_a"),
+        F.greatest("a.item", "b.item").alias("item_b"),
+        F.bit_count(F.col("a.bits").bitwiseAND(F.col("b.bits"))).alias("common"),
+    ).agg(F.count("*").alias("others"))
+    return counted.select("item_a", "item_b", (F.col("others") + F.col("common")).alias("n")).where(F.col("n") >= min_count)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

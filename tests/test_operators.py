@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -116,15 +117,19 @@ def test_connected_components_follow_long_paths(spark):
     assert {(r.node, r.component) for r in got.collect()} == {(v, 0) for v in range(401)}
 
 
-def test_gram_pairs_match_brute_force(spark):
-    from cadenza.operators.graphs import cooccurrence
+@pytest.mark.parametrize("block, least", [(1024, 3), (4, 3), (4, 1), (2, 12)])
+def test_shared_groups_match_brute_force(spark, monkeypatch, block, least):
+    from cadenza.operators import graphs
+
+    monkeypatch.setattr(graphs, "BLOCK", block)
 
     rnd = random.Random(2)
     links = {(f"u{u}", f"a{rnd.randrange(15)}") for u in range(40) for _ in range(rnd.randrange(1, 9))}
     # One account that listens to everything, as a heavy account would.
     links |= {("heavy", f"a{i}") for i in range(15)}
-    df = spark.createDataFrame(sorted(links), "user string, artist string")
-    got = {(r.item_a, r.item_b): r.n for r in cooccurrence(df, "user", "artist", 3).collect()}
+    rows = [*sorted(links), *sorted(links)[:9], ("u1", None), (None, "a1")]
+    df = spark.createDataFrame(rows, "user string, artist string")
+    got = {(r.item_a, r.item_b): r.n for r in graphs.cooccurrence(df, "user", "artist", least).collect()}
     by_user = {}
     for u, a in links:
         by_user.setdefault(u, set()).add(a)
@@ -134,4 +139,4 @@ def test_gram_pairs_match_brute_force(spark):
             for b in arts:
                 if a < b:
                     want[(a, b)] = want.get((a, b), 0) + 1
-    assert got == {k: v for k, v in want.items() if v >= 3}
+    assert got == {k: v for k, v in want.items() if v >= least}
