@@ -39,7 +39,7 @@ LONG = 64
 #: Characters of the words in one array; its tables then fit a core's cache.
 CHARACTERS = 1 << 14
 #: Words a task remembers; beyond it starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 #: Texts that a task encodes and hands on at a time.
 TEXTS = 256
 #: Bits of a hash below those that lead to its place among the sorted keys.
