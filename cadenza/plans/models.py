@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from cadenza.functions.timeparts import ms_to_timestamp, utc_day
 from cadenza.operators.lookup import lookup_join
 from cadenza.plans.star import PLAY_PAGE
-from cadenza.session import ensure_checkpoint_dir
+from cadenza.session import ensure_checkpoint_dir, stored
 
 log = logging.getLogger(__name__)
 
@@ -200,13 +200,14 @@ def segment_listeners(events: DataFrame, k: int = 4, seed: int = 7) -> DataFrame
     )
 
 
-def recommend_songs(songplays: DataFrame, n: int = 10, rank: int = 16, seed: int = 11) -> DataFrame:
-    """Ten catalog songs per account that it has not played, from implicit ALS.
+def recommend_songs(
+    songplays: DataFrame, accounts: DataFrame, catalog: DataFrame, n: int = 10, rank: int = 16, seed: int = 11
+) -> DataFrame:
+    """``n`` catalog songs for each ``user_id`` of ``accounts`` that it has not played, from implicit ALS.
 
-    Song ids get dense integer indices from ``zipWithIndex`` over the
-    distinct ids (distributed, no driver-side label list).  Each account's
-    candidates are widened until ``n`` unplayed songs remain, so heavy
-    listeners still get a full list.
+    The model knows only accounts and songs with matched plays.  Where it leaves
+    a list short or empty, the most played songs of ``catalog`` that the account
+    has not played fill it, with a null score.
     """
     spark = songplays.sparkSession
     ensure_checkpoint_dir(spark)
@@ -215,6 +216,39 @@ def recommend_songs(songplays: DataFrame, n: int = 10, rank: int = 16, seed: int
         .groupBy("user_id", "song_id")
         .agg(F.count("*").cast("float").alias("plays"))
     )
+    counts = stored(counts, "account-songs")
+    scored = stored(_model_songs(counts, n, rank, seed), "scored-songs")
+
+    plays = songplays.groupBy("song_id").agg(F.count("*").alias("plays"), F.count("user_id").alias("heard"))
+    songs = catalog.select("song_id").dropna().distinct().join(plays, "song_id", "left").fillna(0, ["plays", "heard"])
+    songs = stored(songs, "song-plays")
+    # Lists that the model leaves short already hold, or exclude as played, every song that any account has heard.
+    order = [F.desc("plays"), F.col("song_id")]
+    fillers = songs.orderBy(*order).limit(n).union(songs.where("heard = 0").orderBy(*order).limit(n)).distinct()
+    short = (
+        accounts.select("user_id").dropna().distinct()
+        .join(scored.groupBy("user_id").agg(F.count("*").alias("have")), "user_id", "left")
+        .fillna(0, ["have"])
+        .where(F.col("have") < n)
+    )
+    known = counts.select("user_id", "song_id").union(scored.select("user_id", "song_id"))
+    fresh = short.crossJoin(F.broadcast(fillers)).join(known, ["user_id", "song_id"], "left_anti")
+    place = F.col("have") + F.row_number().over(Window.partitionBy("user_id").orderBy(*order))
+    filled = fresh.withColumn("rank", place.cast("int")).where(F.col("rank") <= n)
+    return scored.unionByName(filled.select("user_id", "rank", "song_id", F.lit(None).cast("double").alias("score")))
+
+
+def _model_songs(counts: DataFrame, n: int, rank: int, seed: int) -> DataFrame:
+    """(user_id, rank, song_id, score): up to ``n`` unplayed songs for each account of ``counts``.
+
+    Song ids get dense integer indices from ``zipWithIndex`` over the
+    distinct ids (distributed, no driver-side label list).  Each account's
+    candidates are widened until ``n`` unplayed songs remain, so heavy
+    listeners still get a full list.
+    """
+    spark = counts.sparkSession
+    if counts.isEmpty():
+        return spark.createDataFrame([], "user_id int, rank int, song_id string, score double")
     songs = counts.select("song_id").distinct()
     index = spark.createDataFrame(
         songs.rdd.zipWithIndex().map(lambda r: (r[0][0], int(r[1]))), "song_id string, item int"
@@ -237,13 +271,11 @@ def recommend_songs(songplays: DataFrame, n: int = 10, rank: int = 16, seed: int
     total_items = index.count()
     # Accounts are grouped by powers of two of what they played, so no list is
     # much longer than its account needs and none is cut short by played songs.
-    widest = per_user.agg(F.max("n_played")).first()[0] or 0
+    widest = per_user.agg(F.max("n_played")).first()[0]
     tiers = []
     for power in range(int(widest).bit_length()):
         group = per_user.where((F.col("n_played") >= 1 << power) & (F.col("n_played") < 2 << power))
         tiers.append((group, min(total_items, n + (2 << power))))
-    if not tiers:
-        return spark.createDataFrame([], "user_id int, rank int, song_id string, score double")
     recs = None
     for users, k in tiers:
         part = model.recommendForUserSubset(users.select("user_id"), k)

@@ -75,6 +75,24 @@ def test_recommendations_are_unplayed_and_complete(spark, sf001):
     assert recs.join(played.select("user_id", "song_id"), ["user_id", "song_id"]).count() == 0
     per_user = recs.groupBy("user_id").count()
     assert per_user.where("count <> 10").count() == 0
+    accounts = events.select("userId").dropna().distinct()
+    assert {r.user_id for r in per_user.collect()} == {r.userId for r in accounts.collect()}
+
+
+def test_recommendations_reach_accounts_that_the_model_cannot_score(spark):
+    # Made-up plays: account 1 has heard all but one of the heard songs, 3 and 4 have no matched play.
+    heard = [(1, f"s{i:02d}") for i in range(12)] + [(2, "s03"), (2, "s12"), (3, None), (None, "s20")]
+    plays = spark.createDataFrame(heard, "user_id int, song_id string")
+    accounts = spark.createDataFrame([(i,) for i in (1, 2, 3, 4, 4, None)], "user_id int")
+    catalog = spark.createDataFrame([(f"s{i:02d}",) for i in range(30)], "song_id string")
+    lists = {}
+    for r in models.recommend_songs(plays, accounts, catalog).orderBy("user_id", "rank").collect():
+        lists.setdefault(r.user_id, []).append((r.rank, r.song_id))
+    assert {u: [k for k, _ in songs] for u, songs in lists.items()} == dict.fromkeys((1, 2, 3, 4), list(range(1, 11)))
+    assert [s for _, s in lists[1]] == ["s12", "s20", *(f"s{i}" for i in range(13, 20)), "s21"]
+    assert [s for _, s in lists[3]] == [s for _, s in lists[4]] == ["s03", "s00", "s01", "s02", *(f"s{i:02d}" for i in range(4, 10))]
+    unheard = models.recommend_songs(plays.limit(0), accounts, catalog)
+    assert unheard.count() == 40
 
 
 def test_stream_restart_reads_only_new_files_once(spark, sf001, tmp_path):
