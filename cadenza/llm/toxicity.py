@@ -1,12 +1,13 @@
 """Toxicity by weak supervision: many weak voters, a label model, a linear classifier.
 
-Voters are a lexicon (whole words) and patterns (word beginnings, which catch
-inflected forms).  Each either votes "toxic" or abstains.  A generative label
-model learns from the votes alone how often each voter fires on toxic and on
-clean texts, and how strongly voters repeat each other within a class; the
-evidence of voters that move together is shared out, not counted twice.  Its
-posterior, not the labels, trains a linear classifier over the terms of a text,
-which is what scores the corpus.
+Voters are words, among them those of a lexicon, and patterns (word beginnings,
+which catch inflected forms), as far as labelled texts bear them out.  Each
+either votes "toxic" or abstains.  A generative label model learns from the
+votes alone how often each voter fires on toxic and on clean texts, and how
+strongly voters repeat each other within a class; the evidence of voters that
+move together is shared out, not counted twice.  Its posterior, not the labels,
+trains a linear classifier over the terms of a text, which is what scores the
+corpus.
 """
 
 from __future__ import annotations
@@ -22,8 +23,16 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Insults that vote in any corpus, whatever the labelled texts hold.
-LEXICON = ("bastard", "clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
+#: Common English nouns that insult a person.
+LEXICON = frozenset(
+    """
+    airhead arsehole asshole bastard bigot bitch blockhead bonehead bozo brat buffoon bum bully charlatan cheat coward creep cretin
+    crook crybaby degenerate dickhead dimwit dolt dope douchebag dumbass dummy dunce fathead fool freak fraud halfwit hypocrite idiot
+    ignoramus imbecile jackass jerk knucklehead liar loser lowlife lunatic maniac moron motherfucker nincompoop nitwit numbskull oaf
+    parasite pervert pig prick psycho punk rat scoundrel scum scumbag shithead simpleton slob slut snob sucker thug traitor twat twerp
+    twit vermin wanker weakling weasel weirdo whore wimp wretch
+    """.split()
+)
 #: Lengths of the word beginnings that serve as patterns.
 PREFIXES = (4, 5, 6, 7, 8)
 PUNCTUATION = ".,;:!?\"'()[]{}<>*#&%$|"
@@ -68,13 +77,15 @@ def _matrix(texts: list[set[str]], terms: list[str]) -> np.ndarray:
 
 
 def choose_voters(total: Counter, toxic: Counter, share: float) -> list[str]:
-    """The lexicon, and the terms whose texts are toxic far more often than chance allows.
+    """The terms whose texts are toxic far more often than chance allows.
 
     ``share`` of all labelled texts are toxic.  A term must beat the odds of the
-    best of all terms under pure chance; of a word and its beginnings the one
-    with most evidence votes for all.
+    best of all terms under pure chance, a word of the lexicon those of the best
+    of the lexicon's words: fewer candidates make fewer lucky ones.  Of a word
+    and its beginnings the one with most evidence votes for all.
     """
     bar = np.log(20 * max(1, len(total)))
+    listed_bar = np.log(20 * max(1, sum(w in total for w in LEXICON)))
     ranked = []
     for term, hits in toxic.items():
         n = total[term]
@@ -82,15 +93,14 @@ def choose_voters(total: Counter, toxic: Counter, share: float) -> list[str]:
         if rate < 0.8:
             continue
         gain = hits * np.log(rate / share) + ((n - hits) * np.log((1 - rate) / (1 - share)) if n > hits else 0)
-        if gain > bar:
+        if gain > (listed_bar if term in LEXICON else bar):
             ranked.append((-gain, term))
     chosen: dict[str, None] = {}
     for _, term in sorted(ranked):
         word = term.rstrip("*")
         if len(chosen) < MAX_VOTERS and not any(f"{word[:n]}*" in chosen for n in PREFIXES if n <= len(word)):
             chosen[term] = None
-    covered = {w for w in LEXICON if any(f"{w[:n]}*" in chosen for n in PREFIXES)}
-    return sorted(set(chosen) | (set(LEXICON) - covered))
+    return sorted(chosen)
 
 
 def distinct_rows(rows: list[tuple[str, int]]) -> list[tuple[str, int]]:

@@ -17,7 +17,7 @@ from cadenza.llm.source_mixing import mix_sources, with_copies
 from cadenza.llm.tables import table
 from cadenza.llm.text_quality import fit_quality, score_quality
 from cadenza.llm.token_counts import byte_pair_encoding, length_histogram
-from cadenza.llm.toxicity import fit_toxicity, label_posterior, score_toxicity
+from cadenza.llm.toxicity import choose_voters, fit_toxicity, label_posterior, score_toxicity
 from cadenza.llm.vector_search import nearest
 from cadenza.llm.web_archive import LoserTree, merge_runs, payload_digest, read_archives, write_archives
 
@@ -46,6 +46,13 @@ def test_classifiers_score_odd_texts(documents):
         fit_toxicity([("a", 0)])
 
 
+def test_insults_vote_only_with_evidence():
+    # Made-up counts: "moron" and "clown" stand mostly in clean texts, "bastard" in none.
+    total = Counter({f"w{i}": 5 for i in range(20_000)} | {"idiot": 4, "other": 4, "moron": 40, "clown": 40})
+    assert choose_voters(total, Counter(idiot=4, other=4, moron=5, clown=5), 0.1) == ["idiot"]
+    assert choose_voters(Counter(a=3), Counter(), 0.1) == []
+
+
 def test_label_model_recovers_hidden_classes():
     rnd = np.random.default_rng(3)
     hidden = rnd.random(4000) < 0.3
