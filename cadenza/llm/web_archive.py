@@ -29,6 +29,8 @@ from cadenza.session import fresh_dir, stored
 #: Compressed bytes after which a task begins a new file.
 FILE_BYTES = 256 << 20
 READ_BYTES = 1 << 20
+#: Captures that one task merges, on average, at most.
+RANGE_CAPTURES = 50_000
 LEVEL = 4
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 CAPTURE = (
@@ -199,7 +201,8 @@ class LoserTree:
 def merge_runs(captures: DataFrame) -> DataFrame:
     """All captures in global order of URL key, time and page id, merged from the runs of their files."""
     runs = stored(captures, "capture-runs")
-    parts = runs.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    # A task holds its range in memory, so more captures make more ranges; few captures still use all cores.
+    parts = max(int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-runs.count() // RANGE_CAPTURES))
 
     def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         stretches: dict[str, list[pd.DataFrame]] = {}
@@ -215,4 +218,4 @@ def merge_runs(captures: DataFrame) -> DataFrame:
         tree = LoserTree([iter(keys[a:b]) for a, b in zip(edges, edges[1:])])
         yield whole.iloc[[at for *_, at in tree]][_CAPTURE_COLUMNS]
 
-    return runs.repartitionByRange(int(parts), "url_key", "captured", "page_id").mapInPandas(merge, CAPTURE)
+    return runs.repartitionByRange(parts, "url_key", "captured", "page_id").mapInPandas(merge, CAPTURE)

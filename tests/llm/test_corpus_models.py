@@ -12,7 +12,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from cadenza.llm import pieces, queries
+from cadenza.llm import pieces, queries, web_archive
 from cadenza.llm.source_mixing import mix_sources, with_copies
 from cadenza.llm.tables import table
 from cadenza.llm.text_quality import fit_quality, score_quality
@@ -177,6 +177,14 @@ def test_archives_give_back_every_page(spark):
     assert merge_runs(read_archives(write_archives(pages.limit(0)))).count() == 0
 
 
+def test_more_captures_make_more_ranges(spark, monkeypatch):
+    monkeypatch.setattr(web_archive, "RANGE_CAPTURES", 10)
+    pages = spark.range(400).selectExpr("id AS page_id", "concat('http://a.org/', id) AS url", "timestamp_seconds(0) AS captured", "'x' AS payload")
+    rows = merge_runs(read_archives(write_archives(pages))).select("url_key", F.spark_partition_id().alias("task")).collect()
+    assert [r.url_key for r in rows] == sorted(f"org,a)/{i}" for i in range(400))
+    assert max(Counter(r.task for r in rows).values()) <= 20
+
+
 @pytest.mark.parametrize("runs", [0, 1, 2, 5, 8, 13])
 def test_loser_tree_merges_in_order(runs):
     rnd = random.Random(runs)
