@@ -1,4 +1,4 @@
-"""Files that tasks write to the cluster's shared folder and that Spark hands to executors."""
+"""Files that tasks write to the cluster's shared folder and that other tasks read."""
 
 from __future__ import annotations
 
@@ -16,6 +16,12 @@ def filesystem(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri)
 
 
+def local_path(uri: str) -> str | None:
+    """Where the shared folder is mounted, the file's path on every machine; None for a file in a store."""
+    store, path = filesystem(uri)
+    return path if isinstance(store, fs.LocalFileSystem) else None
+
+
 def write_whole(folder: str, name: str, fill: Callable[[BinaryIO], None]) -> str:
     """Write ``folder/name`` so that it appears complete or not at all; returns its full name.
 

@@ -4,10 +4,11 @@ A line's key is the line stripped of white space at both ends with A-Z in
 lower case; only its 128-bit hash travels.  The hashes found in enough
 documents are split into shards by value.  Each shard becomes a minimal
 perfect hash over its hashes with flat arrays beside it: a 64-bit fingerprint,
-the number of documents and the document that keeps the line.  Spark hands the
-shard files to every executor once; a task maps them from local disk and looks
-up the lines of its own documents, so lines are never joined to documents, and
-memory holds only the pages in use.
+the number of documents and the document that keeps the line.  A task maps the
+shard files where they lie in the shared folder and looks up the lines of its
+own documents, so lines are never joined to documents, and memory holds only the
+pages in use.  Files in a store cannot be mapped; each executor fetches those
+from the store once.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.llm.files import write_whole
+from cadenza.llm.files import local_path, write_whole
 from cadenza.llm.tables import with_fields
 from cadenza.session import fresh_dir, stored
 
@@ -197,12 +198,12 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 5, min_length: int
     """
     files = line_index(docs, min_documents, min_length)
     for file in filter(None, files):
-        docs.sparkSession.sparkContext.addFile(file)
-    names = [os.path.basename(f) for f in files]
+        if local_path(file) is None:
+            docs.sparkSession.sparkContext.addFile(file)
 
     @F.pandas_udf("text string, n_lines long, n_dropped long")
     def drop(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        shards = [LineShard.open(SparkFiles.get(n)) if n else None for n in names]
+        shards = [LineShard.open(local_path(f) or SparkFiles.get(os.path.basename(f))) if f else None for f in files]
         for ids, texts in batches:
             keys = [(row, i, k) for row, text in enumerate(texts) for i, k in _long_keys(text, min_length)]
             hashes = hash_keys([k for _, _, k in keys])

@@ -60,6 +60,12 @@ def test_line_index_finds_every_key_and_no_other(documents):
     assert not shard.keeper(hash_keys([k + "!" for k in keys]))[0].any()
 
 
+def test_line_index_stays_in_the_shared_folder(spark, documents):
+    before = set(spark.sparkContext.listFiles)
+    assert sum(r.n_dropped for r in drop_repeated_lines(documents([(d, LONG) for d in range(6)])).collect()) == 5
+    assert set(spark.sparkContext.listFiles) == before
+
+
 def check_equal(docs, **options):
     rows = exact_duplicates(docs, **options).collect()
     want = brute.equal_texts(pairs(docs))
