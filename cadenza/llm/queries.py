@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.llm.exact_dedup import exact_duplicates
+from cadenza.llm.lexical_search import ranked_search
 from cadenza.llm.line_dedup import drop_repeated_lines
+from cadenza.llm.personal_data import as_text, personal_data
 from cadenza.llm.pieces import encode_pieces
 from cadenza.llm.simhash_dedup import near_duplicates
 from cadenza.llm.source_mixing import with_copies
 from cadenza.llm.tables import held_out, labelled_sample, table
 from cadenza.llm.text_quality import QualityModel, fit_quality, score_quality
+from cadenza.llm.token_alignment import align_tokens, count_links
 from cadenza.llm.token_counts import length_histogram, with_token_count
 from cadenza.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from cadenza.llm.vector_search import nearest
@@ -99,3 +102,25 @@ def page_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     history = merge_runs(read_archives(write_archives(pages)))
     return history.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured", "file", "offset")
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers stand to each other in every document."""
+    aligned = align_tokens(table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    return count_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+
+
+def benchmark_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents nearest in words to every benchmark item."""
+    return ranked_search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), k=10)
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind, all spans, and a digest of those that need no words near them."""
+    plain = ("email", "ip", "card", "phone")
+    found = personal_data(table(spark, data_dir, "documents").select("doc_id", "text"))
+    base = F.filter("spans", lambda s: s["kind"].isin(*plain))
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in plain]
+    return found.select("doc_id", *counts, F.sha2(as_text(base).cast("binary"), 256).alias("base_sha256"), as_text(F.col("spans")).alias("spans"))
