@@ -36,7 +36,7 @@ class LogIngest:
         wh.create_side_table(LINES, f"file_path STRING, line_no INT, {_LOG_DDL}")
         wh.create_side_table(QUARANTINE, "file_path STRING, line_no INT, line STRING, reason STRING")
         wh.create_side_table(LEDGER, "file_path STRING")
-        wh.spark.sql(f"CREATE TABLE IF NOT EXISTS {wh.qualified(COMMITS)} (run_id STRING) USING parquet")
+        wh.create_table(COMMITS, "run_id STRING", batches=False)
 
     def _committed(self, name: str) -> DataFrame:
         runs = self.wh.spark.table(self.wh.qualified(COMMITS)).select(F.col("run_id").alias("_run")).distinct()

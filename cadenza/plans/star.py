@@ -33,13 +33,13 @@ def plays(events: DataFrame) -> DataFrame:
     return events.where(F.col("page") == F.lit(PLAY_PAGE))
 
 
-def songplay_rows(events: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Fact rows without the surrogate key, in table column order."""
+def songplay_rows(events: DataFrame, catalog: DataFrame, how: str = "left") -> DataFrame:
+    """Fact rows without the surrogate key, in table column order; ``how`` "inner" leaves unmatched plays out."""
     p = plays(events).select(
         "artist", "song", "ts", "userId", "level", "sessionId", "location", "userAgent"
     )
     lookup = catalog.select("artist_name", "title", "song_id", "artist_id")
-    joined = lookup_join(p, lookup, ["artist", "song"], ["artist_name", "title"], how="left")
+    joined = lookup_join(p, lookup, ["artist", "song"], ["artist_name", "title"], how=how)
     return joined.select(
         ms_to_second(F.col("ts")).alias("start_time"),
         F.col("userId").alias("user_id"),
