@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.session import ensure_checkpoint_dir, stored
+from cadenza.session import ensure_checkpoint_dir, forget, stored
 
 #: Members of a group that meet others at a time, on average.
 BLOCK = 1024
@@ -88,12 +88,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     before = state(down)
     while True:
         both = down.unionByName(down.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        larger = both.join(smallest(both), "src").where("dst > src")
+        lowest = smallest(both)
+        larger = both.join(lowest, "src").where("dst > src")
         larger = larger.select(F.col("dst").alias("src"), F.least("src", "low").alias("dst")).distinct()
         larger = stored(larger, "component-edges")
         low = smallest(larger)
         moved = larger.join(low, "src").select(F.col("dst").alias("src"), F.col("low").alias("dst")).where("src != dst")
-        down = stored(moved.unionByName(low.select("src", F.col("low").alias("dst"))).distinct(), "component-edges")
+        old, down = down, stored(moved.unionByName(low.select("src", F.col("low").alias("dst"))).distinct(), "component-edges")
+        forget(old, lowest, larger, low)
         after = state(down)
         if after == before:
             break

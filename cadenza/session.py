@@ -10,10 +10,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: A table kept between steps has at most so many files for each core of the cluster, or one for so many bytes if that is more.
 FILES_PER_CORE = 3
+FILE_BYTES = 64 << 20
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -45,9 +48,26 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 
     Later steps read the files: a lost executor costs no recomputation of what
     came before, every reader sees the same rows, and adaptive execution knows
-    the true size.  There are at most ``FILES_PER_CORE`` files for each core of
-    the cluster, so that small tables do not end up as very many tiny files.
+    the true size.  Small tables don't end up as very many tiny files; of large
+    ones, each task computes and writes a part whose size stays the same however
+    much data there is, going by what the optimizer expects.
     """
     path = fresh_dir(df.sparkSession, label)
-    df.coalesce(FILES_PER_CORE * df.sparkSession.sparkContext.defaultParallelism).write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    expected = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    files = max(FILES_PER_CORE * df.sparkSession.sparkContext.defaultParallelism, min(expected // FILE_BYTES, 1 << 30))
+    df.coalesce(files).write.parquet(path)
+    kept = df.sparkSession.read.schema(df.schema).parquet(path)
+    _FOLDERS[kept] = path
+    return kept
+
+
+#: Where the tables lie that ``stored`` wrote in this process.
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
+def forget(*tables: DataFrame) -> None:
+    """Delete tables that ``stored`` returned; nothing may read them any more."""
+    for table in tables:
+        spark = table.sparkSession
+        path = spark._jvm.org.apache.hadoop.fs.Path(_FOLDERS.pop(table))
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

@@ -116,8 +116,9 @@ def _number(text: Column) -> Column:
 def _whole_number(text: Column, lo: int, hi: int, name: str, bits: int) -> tuple[Column, Column]:
     number = _number(text)
     d = number.try_cast(T.DecimalType(38, 9))
-    # The decimal rounds digits beyond the ninth, so wholeness is read from the text.
-    whole = F.when(number.rlike("[eE]"), d == F.floor(d)).otherwise(number.rlike(f"^{WHOLE_DIGITS}$"))
+    # The decimal rounds digits beyond the ninth, so wholeness is read from the text or, with an exponent, from the double too.
+    double = number.try_cast("double")
+    whole = F.when(number.rlike("[eE]"), (d == F.floor(d)) & (double == F.floor(double))).otherwise(number.rlike(f"^{WHOLE_DIGITS}$"))
     value = F.when(whole & (d >= F.lit(lo)) & (d <= F.lit(hi)), d.cast(T.LongType()))
     error = (
         F.when(d.isNull(), F.lit(f"{name}: not a number"))

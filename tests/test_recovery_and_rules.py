@@ -22,14 +22,14 @@ def test_only_one_json_object_loads(spark, line, good):
 
 def test_only_json_numbers_convert(spark):
     # Made-up values, as strings and as numbers.
-    values = ['"12d"', '"NaN"', '"Infinity"', '"5.00000000001"', '"5.0"', "7", '"1e3"', '"x"', '""']
+    values = ['"12d"', '"NaN"', '"Infinity"', '"5.00000000001"', '"5.0"', "7", '"1e3"', '"x"', '""', "1e-10", "15e-1", "1.5e1"]
     rows = spark.createDataFrame([(i, f'{{"n": {v}, "d": {v}}}') for i, v in enumerate(values)], "i int, t string")
     schema = spark.createDataFrame([], "n int, d double").schema
     rules = jsonrecords.rules_for(schema, [jsonrecords.key_path("n"), jsonrecords.key_path("d")], {})
     got = {r.i: (r.n, r.d) for r in jsonrecords.parse_records(rows, "t", rules, ["i"]).collect()}
     assert got == {
         0: (None, None), 1: (None, None), 2: (None, None), 3: (None, 5.00000000001), 4: (5, 5.0), 5: (7, 7.0),
-        6: (1000, 1000.0), 7: (None, None), 8: (None, None),
+        6: (1000, 1000.0), 7: (None, None), 8: (None, None), 9: (None, 1e-10), 10: (None, 1.5), 11: (15, 15.0),
     }
 
 
