@@ -53,7 +53,7 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     much data there is, going by what the optimizer expects.
     """
     path = fresh_dir(df.sparkSession, label)
-    expected = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    expected = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     files = max(FILES_PER_CORE * df.sparkSession.sparkContext.defaultParallelism, min(expected // FILE_BYTES, 1 << 30))
     df.coalesce(files).write.parquet(path)
     kept = df.sparkSession.read.schema(df.schema).parquet(path)
