@@ -12,7 +12,7 @@ from cadenza.llm.personal_data import as_text, personal_data
 from cadenza.llm.pieces import encode_pieces
 from cadenza.llm.simhash_dedup import near_duplicates
 from cadenza.llm.source_mixing import with_copies
-from cadenza.llm.tables import held_out, labelled_sample, table
+from cadenza.llm.tables import TooFewLabels, held_out, labelled_sample, table
 from cadenza.llm.text_quality import QualityModel, fit_quality, score_quality
 from cadenza.llm.token_alignment import align_tokens, count_links
 from cadenza.llm.token_counts import length_histogram, with_token_count
@@ -25,15 +25,29 @@ FIT_ROWS = 1500
 FIT_BYTES = 64_000
 
 
-def fitted_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
-    """The quality model of a corpus, from a bounded sample of its labelled texts."""
+def fitted_quality(docs: DataFrame, labels: DataFrame) -> QualityModel | float:
+    """The quality model of a corpus, from a bounded sample of its labelled texts.
+
+    Without enough texts of both classes it is the share of good ones, and 1 where
+    no text is labelled, so that nothing is rejected for want of labels.
+    """
     share = labels.where(~held_out()).agg(F.avg("quality")).first()[0]
-    return fit_quality(labelled_sample(docs, labels, "quality", FIT_ROWS, FIT_BYTES), share)
+    try:
+        return fit_quality(labelled_sample(docs, labels, "quality", FIT_ROWS, FIT_BYTES), share)
+    except TooFewLabels:
+        return 1.0 if share is None else float(share)
 
 
-def fitted_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """The toxicity model of a corpus, from a bounded sample of its labelled texts."""
-    return fit_toxicity(labelled_sample(docs, labels, "toxic", FIT_ROWS, FIT_BYTES))
+def fitted_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel | float:
+    """The toxicity model of a corpus, from a bounded sample of its labelled texts.
+
+    Without texts of both classes it is the share of toxic ones, 0 where no text is
+    labelled.
+    """
+    try:
+        return fit_toxicity(labelled_sample(docs, labels, "toxic", FIT_ROWS, FIT_BYTES))
+    except TooFewLabels:
+        return float(labels.where(~held_out()).agg(F.avg("toxic")).first()[0] or 0)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadenza.llm.tables import unused_name
 from cadenza.session import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -76,10 +77,12 @@ def with_copies(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_repea
     others pass through.  The same rows always give the same copies.
     """
     made = ["size", "source_size", "target", "copies"]
-    columns = [f"`{c}`" for c in docs.columns if c not in made]
+    columns = [f"`{c}`" for c in docs.columns if c.lower() not in made]
     sized = docs.select(
-        *columns,
+        F.struct(*columns).alias("_doc"),
         F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("_source"),
+        F.col("source"),
+        F.col("doc_id"),
         word_count(F.col("text")).alias("_size"),
         F.pmod(F.xxhash64(F.col("doc_id")), F.lit(CELLS)).alias("_cell"),
     )
@@ -105,11 +108,11 @@ def with_copies(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_repea
     return (
         sized.withColumn("_nth", within)
         .join(places, _CELL)
-        .select(*columns, F.col("_size").alias("size"), "source_size", "target", copies.cast("long").alias("copies"))
+        .select("_doc.*", F.col("_size").alias("size"), "source_size", "target", copies.cast("long").alias("copies"))
     )
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_repeats: float = 3) -> DataFrame:
     """The mix itself: each row of ``docs`` as often as ``with_copies`` says."""
     mixed = with_copies(docs, weights, max_repeats).where("copies > 0")
-    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(*(f"`{c}`" for c in docs.columns))
+    return mixed.withColumn(unused_name(mixed, "copy"), F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(*(f"`{c}`" for c in docs.columns))

@@ -11,9 +11,24 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def with_fields(docs: DataFrame, made: Column, names: list[str]) -> DataFrame:
-    """``docs`` with the fields of a struct as columns, in place of columns of the same names."""
-    kept = [f"_made.`{c}`" if c in names else f"`{c}`" for c in docs.columns]
-    return docs.withColumn("_made", made).select(*kept, *(f"_made.{n}" for n in names if n not in docs.columns))
+    """``docs`` with the fields of a struct as columns, in place of columns of the same names in any case."""
+    field = unused_name(docs, "made")
+    replaced = {n.lower(): n for n in names}
+    present = [c.lower() for c in docs.columns]
+    kept = [f"{field}.{replaced[c.lower()]}" if c.lower() in replaced else f"`{c}`" for c in docs.columns]
+    return docs.withColumn(field, made).select(*kept, *(f"{field}.{n}" for n in names if n.lower() not in present))
+
+
+def unused_name(docs: DataFrame, name: str) -> str:
+    """``name`` with so many underscores before it that no column has it."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
+class TooFewLabels(ValueError):
+    """A classifier needs labelled texts of both classes."""
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

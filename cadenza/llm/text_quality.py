@@ -20,6 +20,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadenza.llm.tables import TooFewLabels
+
 BLOCK_BYTES = 512
 DICTIONARY_BYTES = 112 * 1024
 LEVEL = 3
@@ -87,7 +89,7 @@ def fit_quality(rows: list[tuple[str, int]], good_share: float | None = None) ->
     """
     classes = [[t.encode("utf-8", "replace") for t, y in rows if y == k] for k in (0, 1)]
     if min(map(len, classes)) < 3:
-        raise ValueError("fitting needs at least 3 labelled texts of each class")
+        raise TooFewLabels("fitting needs at least 3 labelled texts of each class")
     dictionaries = []
     for texts in classes:
         pieces = [b for i, t in enumerate(texts) if i % 3 for b in _blocks(t)]
@@ -106,12 +108,15 @@ def fit_quality(rows: list[tuple[str, int]], good_share: float | None = None) ->
     return QualityModel(*dictionaries, weights, centre, scale)
 
 
-def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", into: str = "quality_score") -> DataFrame:
+def score_quality(docs: DataFrame, model: QualityModel | float, text: str = "text", into: str = "quality_score") -> DataFrame:
     """``docs`` with the probability, 0 to 1, that each whole text is good.
 
     A null text counts as empty; an empty text is scored like any other.
-    An existing column named ``into`` is replaced.
+    An existing column named ``into`` is replaced.  A number as ``model`` is every
+    text's score, for corpora without labels to fit on.
     """
+    if isinstance(model, float):
+        return docs.withColumn(into, F.lit(model))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")

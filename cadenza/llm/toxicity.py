@@ -23,6 +23,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadenza.llm.tables import TooFewLabels
+
 #: Common English nouns that insult a person.
 LEXICON = frozenset(
     """
@@ -168,7 +170,7 @@ def fit_toxicity(rows: list[tuple[str, int]]) -> ToxicityModel:
     rows = distinct_rows(rows)
     y = np.array([k for _, k in rows], float)
     if not 0 < y.sum() < len(y):
-        raise ValueError("fitting needs labelled texts of both classes")
+        raise TooFewLabels("fitting needs labelled texts of both classes")
     same: dict[str, str] = {}  # one copy of each word, however many texts hold it
     texts = [{same.setdefault(w, w) for w in text.lower().split()} for text, _ in rows]
     total, toxic = Counter(), Counter()
@@ -188,12 +190,15 @@ def fit_toxicity(rows: list[tuple[str, int]]) -> ToxicityModel:
     return ToxicityModel(dict(zip(voters + terms, w[2:].tolist())), frozenset(voters), float(w[1]), float(w[0]))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", into: str = "toxicity") -> DataFrame:
+def score_toxicity(docs: DataFrame, model: ToxicityModel | float, text: str = "text", into: str = "toxicity") -> DataFrame:
     """``docs`` with the probability, 0 to 1, that each whole text is toxic.
 
     A null text counts as empty; an empty text holds no term and gets the
     classifier's base rate.  An existing column named ``into`` is replaced.
+    A number as ``model`` is every text's score, for corpora without labels to fit on.
     """
+    if isinstance(model, float):
+        return docs.withColumn(into, F.lit(model))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
