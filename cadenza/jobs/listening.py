@@ -34,6 +34,11 @@ def monthly_subscriber_movement(spark: SparkSession, data_dir: str) -> DataFrame
     return listening.monthly_subscriber_movement(tables.event_log(spark, data_dir))
 
 
+def account_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of accounts that remains uncancelled, by days since registering."""
+    return listening.account_survival_curve(tables.event_log(spark, data_dir))
+
+
 def session_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions that end soon after their first skip-like page, by hour of day."""
     return listening.session_abandonment(tables.event_log(spark, data_dir))

@@ -178,6 +178,40 @@ def monthly_subscriber_movement(events: DataFrame) -> DataFrame:
     )
 
 
+def account_survival_curve(events: DataFrame) -> DataFrame:
+    """By full days since registering, accounts under observation, cancellations, and the share that remains uncancelled.
+
+    An account is observed from its first row to its cancellation or the log's
+    end, so those that still run count for as long as they are known to
+    (the Kaplan-Meier estimate).
+    """
+    rows = events.where("userId IS NOT NULL AND ts IS NOT NULL")
+    accounts = rows.groupBy("userId").agg(
+        F.min("registration").alias("since"), F.min("ts").alias("first"), F.min(F.when(F.col("page") == CANCELLATION, F.col("ts"))).alias("gone")
+    )
+    end = rows.agg(F.max("ts").alias("end"))
+
+    def age(ts: Column) -> Column:
+        return F.floor((ts - F.col("since")) / (DAY * 1000)).cast("int")
+
+    spans = accounts.where("since <= first").crossJoin(F.broadcast(end)).select(  # one row
+        age(F.col("first")).alias("entry"), age(F.coalesce("gone", "end")).alias("leaving"), F.col("gone").isNotNull().cast("long").alias("gone")
+    )
+    changes = F.array(
+        F.struct(F.col("entry").alias("age"), F.lit(1).alias("by"), F.lit(0).cast("long").alias("gone")),
+        F.struct(F.col("leaving").alias("age"), F.lit(0).alias("by"), F.col("gone").alias("gone")),
+        F.struct((F.col("leaving") + 1).alias("age"), F.lit(-1).alias("by"), F.lit(0).cast("long").alias("gone")),
+    )
+    # From here on there is one row for each day of age.
+    days = spans.select(F.inline(changes)).groupBy("age").agg(F.sum("by").alias("by"), F.sum("gone").alias("gone"))
+    ages = days.agg(F.min("age").alias("a"), F.max("age").alias("b")).where("a IS NOT NULL").select(F.explode(F.expr("sequence(a, b - 1)")).alias("age_days"))
+    order = Window.orderBy("age_days")
+    every = ages.join(days, F.col("age_days") == F.col("age"), "left").fillna(0, ["by", "gone"])
+    risk = every.select("age_days", F.sum("by").over(order).alias("at_risk"), F.col("gone").alias("cancelled"))
+    kept = F.when(F.col("at_risk") == 0, 1.0).otherwise(1 - F.col("cancelled") / F.nullif("at_risk", F.lit(0)))
+    return risk.withColumn("survival", F.product(kept).over(order))
+
+
 def session_abandonment(events: DataFrame) -> DataFrame:
     """By hour of day, sessions by their first skip-like page, and how many of them end within two plays after it."""
     rows = events.where("sessionId IS NOT NULL AND ts IS NOT NULL").distinct().select("userId", "sessionId", "ts", "page")

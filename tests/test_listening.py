@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from cadenza.jobs import listening as jobs
+from cadenza.jobs import reports
 from cadenza.plans import listening
 from cadenza.sources import tables
 
@@ -123,6 +124,31 @@ def test_subscriber_movement(log):
     assert sorted(map(tuple, listening.monthly_subscriber_movement(log[0]).collect())) == want
 
 
+def test_survival(log):
+    accounts = defaultdict(list)
+    for r in log[1]:
+        if r.userId is not None and r.ts is not None:
+            accounts[r.userId].append(r)
+    end, spans = max(r.ts for rows in accounts.values() for r in rows), []
+    for rows in accounts.values():
+        since = min((r.registration for r in rows if r.registration is not None), default=None)
+        if since is not None and since <= min(r.ts for r in rows):
+            gone = min((r.ts for r in rows if r.page == "Cancellation Confirmation"), default=None)
+            spans.append((int((min(r.ts for r in rows) - since) // 86_400_000), int(((end if gone is None else gone) - since) // 86_400_000), gone is not None))
+    want, share = [], 1.0
+    for age in range(min((s[0] for s in spans), default=0), max((s[1] for s in spans), default=-1) + 1):
+        risk, gone = sum(a <= age <= b for a, b, _ in spans), sum(b == age and c for _, b, c in spans)
+        share *= 1 - gone / risk if risk else 1
+        want.append((age, risk, gone, pytest.approx(share)))
+    assert sorted(map(tuple, listening.account_survival_curve(log[0]).collect())) == want
+
+
+def test_any_ten_rows_come_from_the_report(spark, sf001):
+    every = Counter(map(tuple, reports.songs_per_user_report(spark, sf001).collect()))
+    some = Counter(map(tuple, reports.report_any_rows(spark, sf001).collect()))
+    assert some.total() == 10 and some <= every
+
+
 def test_abandoned_sessions(log):
     sessions = defaultdict(list)
     for r in set(log[1]):
