@@ -2,11 +2,14 @@
 
 The mix stays as close to the corpus as its targets allow: among all document
 rates that give each source its words, it takes those of least relative entropy
-to one copy of every word.  The dual of that problem has one multiplier per
-source; documents take the rate ``exp(multiplier)``, and Newton's iteration on
-all multipliers at once meets the targets.  Because the reference measure is
-words, not documents, a long document is tilted no more than a short one, and no
-rate exceeds the cap on repeats.
+to one copy of every document.  The dual of that problem has one multiplier for
+each source, and a document takes the rate ``exp(multiplier * words)``, up to the
+cap on repeats.  Newton's iteration on the multipliers, a Spark job over the
+counts of document sizes for each step, meets the targets.
+
+So documents of one source are not treated alike: where a source gives more than
+it has, its long documents are repeated most, and where it gives less, its short
+documents stay and its long ones go first.  That changes the fewest documents.
 
 Rates become whole copies by systematic rounding.  Within a source, documents
 stand in order of size, and the running total of rates decides who gets the
@@ -16,19 +19,21 @@ order come from counts of small cells, never from one ordered pass over a source
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza.llm.tables import unused_name
-from cadenza.session import stored
+from cadenza.session import forget, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Documents of one source and size are spread over so many cells.
 CELLS = 4096
-#: Newton steps; each lowers a multiplier by up to 1, so rates down to exp(-50) converge.
-STEPS = 60
+#: The iteration ends when each source's words are this close to its target, or after so many steps.
+TOLERANCE = 1e-6
+STEPS = 100
 _CELL = ["_source", "_size", "_cell"]
 
 
@@ -38,7 +43,7 @@ def word_count(text: Column) -> Column:
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], max_repeats: float) -> DataFrame:
-    """(_source, source, source_size) with each source's ``target`` and ``rate``.
+    """(_source, source, source_size) with each source's ``target``.
 
     Sources in order of code points, null last, take the ``weights`` in turn and
     share the whole size by them.  No target passes ``max_repeats`` times its
@@ -58,21 +63,51 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], max_repeats: floa
         .withColumn("first", F.min(F.when(F.col("level") <= F.col("fill"), F.struct("fill", "_source", "level"))).over(every))
     )
     target = F.least(limit, F.coalesce(F.col("weight") * F.col("first.level"), limit))
-    newton = F.aggregate(
-        F.sequence(F.lit(1), F.lit(STEPS)),
-        F.lit(0.0),
-        lambda dual, _: dual + F.col("target") / (F.col("source_size") * F.exp(dual)) - F.lit(1.0),
-        F.exp,
-    )
-    rate = F.when((F.col("source_size") > 0) & (F.col("target") > 0), F.least(newton, F.lit(float(max_repeats)))).otherwise(0.0)
-    return leveled.withColumn("target", target).select("_source", "source", "source_size", "target", rate.alias("rate"))
+    return leveled.withColumn("target", target).select("_source", "source_size", "target")
+
+
+def _rate(cap: float) -> Column:
+    """Copies of a document of ``_size`` words, not yet whole, by its source's multiplier."""
+    full = F.col("target") >= F.lit(cap) * F.col("source_size")
+    tilted = F.when(full, F.lit(cap)).otherwise(F.exp(F.col("dual") * F.col("_size")))
+    return F.when(F.col("_size") == 0, F.lit(1.0)).otherwise(F.least(tilted, F.lit(cap)))
+
+
+def balanced(by_size: DataFrame, targets: DataFrame, cap: float) -> DataFrame:
+    """``targets`` with each source's multiplier ``dual``, found from (_source, _size, n).
+
+    Newton steps are taken on the logarithm of a source's words.  Each source keeps
+    bounds around its multiplier; a step that would leave them goes to their middle.
+    Sums are decimals, so the order of addition changes nothing.
+    """
+    share = F.ln(F.col("target") / F.nullif("source_size", F.lit(0)))
+    # One word per document is the least that a rate can build on.
+    duals = stored(targets.select("*", F.lit(0.0).alias("dual"), F.least(share, F.lit(0.0)).alias("low"), F.lit(math.log(cap)).alias("high")), "multipliers")
+    words = F.col("n") * F.col("_size") * F.col("rate")
+    exact = "decimal(38,6)"
+    for _ in range(STEPS):
+        rated = by_size.join(duals, "_source").withColumn("rate", _rate(cap))
+        sums = rated.groupBy(*targets.columns, "dual", "low", "high").agg(
+            F.sum(words.cast(exact)).cast("double").alias("words"),
+            F.sum(F.when(F.col("rate") < cap, words * F.col("_size")).cast(exact)).cast("double").alias("slope"),
+        )
+        off = F.ln(F.col("words") / F.nullif("target", F.lit(0.0)))
+        sums = sums.withColumns({"low": F.when(off < 0, F.col("dual")).otherwise(F.col("low")), "high": F.when(off > 0, F.col("dual")).otherwise(F.col("high"))})
+        newton = F.col("dual") - off * F.col("words") / F.nullif("slope", F.lit(0.0))
+        newton = F.when((newton > F.col("low")) & (newton < F.col("high")), newton).otherwise((F.col("low") + F.col("high")) / 2)
+        met = F.coalesce(F.abs(F.col("words") - F.col("target")) <= TOLERANCE * F.col("target"), F.lit(True))
+        stepped = stored(sums.select(*targets.columns, F.when(met, F.col("dual")).otherwise(newton).alias("dual"), "low", "high", met.alias("met")), "multipliers")
+        forget(duals)
+        duals = stepped
+        if duals.where("NOT met").isEmpty():
+            break
+    return duals.select(*targets.columns, "dual")
 
 
 def with_copies(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_repeats: float = 3) -> DataFrame:
     """``docs`` with ``size``, ``source_size``, ``target`` and ``copies``, the times the mix takes the document.
 
-    Sizes are words; a null text has none, and documents without words get copies
-    like others of their size, which add nothing.  A null source is a source of
+    Sizes are words; a null text has none, and a document without words stays once.  A null source is a source of
     its own.  Repeated rows count each.  Columns of these names are replaced,
     others pass through.  The same rows always give the same copies.
     """
@@ -90,21 +125,22 @@ def with_copies(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_repea
     sizes = cells.groupBy("_source", F.col("_name").alias("source")).agg(F.sum(F.col("n") * F.col("_size")).alias("source_size"))
     targets = stored(source_targets(sizes, weights, max_repeats), "source-targets")
 
-    above = Window.partitionBy("_source").orderBy(F.desc("_size")).rowsBetween(Window.unboundedPreceding, -1)
-    by_size = cells.groupBy("_source", "_size").agg(F.sum("n").alias("n"))
-    by_size = by_size.select("_source", "_size", F.coalesce(F.sum("n").over(above), F.lit(0)).alias("larger"))
+    by_size = stored(cells.groupBy("_source", "_size").agg(F.sum("n").alias("n")), "document-sizes")
+    cap = float(max_repeats)
+    part = F.col("rate") - F.floor("rate")
+    above = Window.partitionBy("_source").orderBy(F.desc("_size")).rowsBetween(Window.unboundedPreceding, -1)  # a row for each size
+    rates = by_size.join(balanced(by_size, targets, cap), "_source").withColumn("rate", _rate(cap))
+    rates = rates.withColumn("larger", F.coalesce(F.sum(F.col("n") * part).over(above), F.lit(0.0))).drop("n", "dual")
     earlier = Window.partitionBy("_source", "_size").orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
     places = (
-        cells.withColumn("earlier", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
-        .join(by_size, ["_source", "_size"])
-        .join(targets.drop("source"), "_source")
-        .select(*_CELL, "source_size", "target", "rate", (F.col("larger") + F.col("earlier")).alias("place"))
+        cells.withColumn("place", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+        .join(rates, ["_source", "_size"])
+        .select(*_CELL, "source_size", "target", "rate", "larger", "place")
     )
     places = stored(places, "cell-places")
     within = F.row_number().over(Window.partitionBy(*_CELL).orderBy(F.xxhash64("doc_id"), "doc_id"))
-    whole = F.floor("rate")
-    place, part = F.col("place") + F.col("_nth"), F.col("rate") - whole
-    copies = whole + F.floor(place * part + 0.5) - F.floor((place - 1) * part + 0.5)
+    place = F.col("place") + F.col("_nth")
+    copies = F.floor("rate") + F.floor(F.col("larger") + place * part + 0.5) - F.floor(F.col("larger") + (place - 1) * part + 0.5)
     return (
         sized.withColumn("_nth", within)
         .join(places, _CELL)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 from collections import Counter, defaultdict
 
@@ -82,3 +83,22 @@ def targets(sizes: Counter, weights=(1, 2, 3), most: float = 3) -> dict:
         if not over:
             return share | {s: most * sizes[s] for s in full}
         full |= over
+
+
+def tilted_rates(documents, targets, cap=3):
+    """By (source, size), ``exp(multiplier * size)`` up to ``cap``, with each source's multiplier found by halving."""
+    sizes = defaultdict(list)
+    for source, size in documents:
+        sizes[source].append(size)
+    rates = {}
+    for source, each in sizes.items():
+
+        def rate(size, at):
+            return min(cap, math.exp(min(at * size, 9)))
+
+        low, high = -60.0, 9.0
+        for _ in range(200):
+            middle = (low + high) / 2
+            low, high = (middle, high) if sum(s * rate(s, middle) for s in each) < targets[source] else (low, middle)
+        rates |= {(source, s): rate(s, high) for s in each}
+    return rates

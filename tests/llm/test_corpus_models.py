@@ -74,6 +74,13 @@ def test_mix_meets_targets(spark, data_root):
         assert len(rows) == docs.count() and all(0 <= r.copies <= 3 for r in rows)
         assert all(abs(r.target - want[r.source]) < 1e-6 * want[r.source] + 1e-6 and r.source_size == sizes[r.source] for r in rows)
         assert all(abs(taken[s] - want[s]) <= largest[s] for s in sizes)
+        rates = brute.tilted_rates([(r.source, r.size) for r in rows], want)
+        assert all(abs(r.copies - rates[r.source, r.size]) < 1.001 for r in rows)
+        # Documents of one source and size have the same rate, and rounding makes up for itself.
+        groups = Counter((r.source, r.size) for r in rows)
+        given = sum((Counter({(r.source, r.size): r.copies}) for r in rows if groups[r.source, r.size] > 1), Counter())
+        assert all(abs(n - groups[g] * rates[g]) < 1.001 for g, n in given.items())
+        assert folder == "odd" or len({round(v, 3) for v in rates.values()}) > 100
 
 
 def test_mix_of_odd_rows(documents):
