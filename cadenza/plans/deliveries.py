@@ -6,6 +6,8 @@ when it fails or is stopped, none of them.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +21,8 @@ from cadenza.sources import jsonlog, jsonsongs
 from cadenza.sources.jsonrecords import BARRIER
 
 LOG_QUARANTINE, SONG_QUARANTINE, TAKEN_FILES = "log_quarantine", "song_quarantine", "taken_files"
+#: Staged log rows with the file that each came from.
+ROWS_BY_FILE = "staged_rows_by_file"
 #: Ends the name of the batch that holds plays without a catalog song.
 UNMATCHED = ".unmatched"
 
@@ -46,25 +50,35 @@ def _record_reason(record: Column) -> Column:
     return F.coalesce(*found)
 
 
-def _stage(wh: Warehouse, load: Load, lines: DataFrame, paths: list[str], files: DataFrame) -> None:
-    """Append good log lines and catalog records to staging, and the others to the quarantine with their reason."""
+def _judged_lines(lines: DataFrame, paths: list[str]) -> DataFrame:
+    """Parsed log lines with the reason for which staging or the star would reject them."""
     events = jsonlog.parse_log_lines(lines, paths)
     # Only parsed rows are judged, which the barrier column makes sure of.
-    judged = F.when(F.col(BARRIER) >= 0, F.coalesce("reason", _event_reason()))
-    events = events.withColumn("reason", judged).persist(StorageLevel.MEMORY_AND_DISK)
+    return events.withColumn("reason", F.when(F.col(BARRIER) >= 0, F.coalesce("reason", _event_reason())))
+
+
+def _stage_songs(wh: Warehouse, load: Load, files: DataFrame) -> None:
     parsed = jsonsongs.parse_song_files(files)
     reasons = F.filter(F.transform("parsed", lambda p: _record_reason(p["values"])), lambda x: x.isNotNull())
     parsed = parsed.withColumn("reason", F.coalesce("reason", F.try_element_at(reasons, F.lit(1)))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        wh.append("staging_events", sorted_by_session(jsonlog.good_rows(events).select(*schemas.LOG_COLUMN_NAMES)), load.id)
-        wh.write_side(LOG_QUARANTINE, jsonlog.bad_rows(events), load.id)
         wh.append("staging_songs", jsonsongs.good_records(parsed).select(*schemas.CATALOG_COLUMN_NAMES), load.id)
         wh.write_side(SONG_QUARANTINE, jsonsongs.bad_files(parsed), load.id)
     finally:
-        events.unpersist()
         parsed.unpersist()
 
 
+def _stage(wh: Warehouse, load: Load, lines: DataFrame, paths: list[str], files: DataFrame) -> None:
+    """Append good log lines and catalog records to staging, and the others to the quarantine with their reason."""
+    events = _judged_lines(lines, paths).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        wh.append("staging_events", sorted_by_session(jsonlog.good_rows(events).select(*schemas.LOG_COLUMN_NAMES)), load.id)
+        wh.write_side(LOG_QUARANTINE, jsonlog.bad_rows(events), load.id)
+    finally:
+        events.unpersist()
+    _stage_songs(wh, load, files)
+
+
 def load_delivery(wh: Warehouse, lines: DataFrame, paths: list[str], files: DataFrame) -> None:
     """Append raw log lines and catalog files to staging, then the star of all staging to the star tables.
 
@@ -132,9 +146,70 @@ def refresh_star(wh: Warehouse, lines: DataFrame, paths: list[str], files: DataF
         wh.write_side(TAKEN_FILES, taken, load.id)
 
 
+def replace_logs(wh: Warehouse, lines: DataFrame, paths: list[str], files: DataFrame | None = None) -> None:
+    """Take in log files, each in place of what was delivered under its path before, and new catalog files.
+
+    Afterwards the seven tables hold what one ``load_delivery`` of the latest
+    deliveries gives.  Only the delivered files are parsed.  Loads that hold an
+    earlier delivery of them are written anew without it, from a table that knows
+    each staged row's file; the plays, users and times are built again from
+    staging, the songs and artists only when catalog files arrive.  Use it alone
+    on a warehouse.
+    """
+    create_delivery_tables(wh)
+    wh.create_side_table(ROWS_BY_FILE, f"file_path STRING, {schemas.STAGING_EVENTS.ddl()}")
+    ensure_checkpoint_dir(wh.spark)
+    with wh.load() as load:
+        delivered = lines.select("file_path").distinct().checkpoint()
+        events = _judged_lines(lines, paths).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            _put_in_place(wh, load, LOG_QUARANTINE, jsonlog.bad_rows(events), delivered)
+            _put_in_place(wh, load, ROWS_BY_FILE, jsonlog.good_rows(events).select("file_path", *schemas.LOG_COLUMN_NAMES), delivered)
+        finally:
+            events.unpersist()
+        rows = wh.spark.table(wh.qualified(ROWS_BY_FILE)).where(F.col(BATCH) == load.id)
+        wh.append("staging_events", sorted_by_session(rows.select(*schemas.LOG_COLUMN_NAMES)), load.id)
+        load.replaced += [("staging_events", batch) for name, batch in load.replaced if name == ROWS_BY_FILE]
+        if files is not None:
+            _stage_songs(wh, load, files)
+
+        gone = [batch for name, batch in load.replaced if name == "staging_events"]
+        staged = wh.spark.table(wh.qualified("staging_events")).where(~F.col(BATCH).isin(gone)).drop(BATCH)
+        songs = wh.table("staging_songs")
+        wh.append_songplays(star.songplay_rows(staged, songs), load.id)
+        fact = wh.spark.table(wh.qualified("songplays")).where(F.col(BATCH) == load.id)
+        built = {"users": star.build_users(staged), "times": star.build_times(fact)}
+        if files is not None:
+            built |= {"songs": star.build_songs(songs), "artists": star.build_artists(songs)}
+        for name, table in built.items():
+            wh.append(name, table, load.id)
+        load.replaced += [(name, batch) for name in ("songplays", *built) for batch in wh.batches(name) - {load.id}]
+
+
+def _put_in_place(wh: Warehouse, load: Load, name: str, rows: DataFrame, delivered: DataFrame) -> None:
+    """Write ``rows`` to a table with file paths, and anew what else the batches hold that have rows of ``delivered`` files."""
+    table = wh.spark.table(wh.qualified(name))
+    held = [r[0] for r in _of(table.select("file_path", BATCH), delivered).select(BATCH).distinct().collect()]
+    new_paths = delivered.withColumnRenamed("file_path", "new_path")
+    others = lookup_join(table.where(F.col(BATCH).isin(held)), new_paths, ["file_path"], ["new_path"], how="left_anti").drop(BATCH)
+    wh.rewrite(name, others.unionAll(rows), load.id)
+    load.replaced += [(name, batch) for batch in held]
+
+
+def rows_by_level(wh: Warehouse) -> DataFrame:
+    """How many rows each of the seven tables holds, by subscription level where it has one."""
+    parts = []
+    for spec in schemas.ALL_TABLES:
+        table = wh.table(spec.name)
+        level = F.col("level") if "level" in table.columns else F.lit(None).cast("string")
+        parts.append(table.groupBy(level.alias("level")).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(spec.name).alias("table_name"), "level", "row_count"))
+    return reduce(DataFrame.unionAll, parts)
+
+
 #: By table, how to read a row's account and the columns that tell who it is; None where the whole row goes.
 PERSONAL = {
     "staging_events": ("userId", ["userId", "firstName", "lastName", "gender", "location", "registration", "userAgent"]),
+    ROWS_BY_FILE: ("userId", ["userId", "firstName", "lastName", "gender", "location", "registration", "userAgent"]),
     "songplays": ("user_id", ["user_id", "location", "user_agent"]),
     "users": ("user_id", None),
     LOG_QUARANTINE: (r"""regexp_extract(line, r'"userId"\s*:\s*"?([0-9]+)', 1)""", ["line"]),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cadenza.jobs import loading
 from cadenza.jobs.common import new_warehouse
-from cadenza.plans.deliveries import erase_accounts, load_delivery, refresh_star
+from cadenza.plans.deliveries import erase_accounts, load_delivery, refresh_star, replace_logs, rows_by_level
 from cadenza.plans.warehouse import StopRequested, Warehouse
 from cadenza.schemas import LOG_COLUMN_NAMES, STAR_TABLES
 from cadenza.session import fresh_dir
@@ -102,6 +102,29 @@ def stop(*_):
     raise StopRequested
 
 
+def test_redelivered_logs_replace_their_earlier_delivery(spark, whole, monkeypatch):
+    wh = Warehouse(spark, fresh_dir(spark, "redelivery"))
+    # Made-up faults: an account and a time that no other file has, a line too many, one that is bad only at first.
+    wrong = {"log/1": [play(77, "A", ts=5000), *LOGS["log/1"][:2], "worse"], "log/2": LOGS["log/2"], "log/3": [play(9, "none"), "{"]}
+    replace_logs(wh, log_table(spark, wrong), PATHS, song_table(spark, {p: SONGS[p] for p in ("songs/a", "songs/b")}))
+    replace_logs(wh, log_table(spark, {"log/3": LOGS["log/3"]}), PATHS, song_table(spark, {p: SONGS[p] for p in SONGS if p not in ("songs/a", "songs/b")}))
+    assert wh.table("users").where("user_id = '77'").count() == 1
+    before = star_rows(wh)
+    with monkeypatch.context() as patch:
+        patch.setattr(wh, "mark_songplay_keys", stop)
+        with pytest.raises(StopRequested):
+            replace_logs(wh, log_table(spark, {"log/1": LOGS["log/1"]}), PATHS)
+    assert star_rows(wh) == before
+    for _ in range(2):
+        replace_logs(wh, log_table(spark, {"log/1": LOGS["log/1"]}), PATHS)
+        assert star_rows(wh) == whole
+    other = Warehouse(spark, fresh_dir(spark, "latest"))
+    load_delivery(other, log_table(spark, LOGS), PATHS, song_table(spark, SONGS))
+    for name in ("staging_events", "staging_songs", "log_quarantine", "song_quarantine"):
+        assert Counter(map(tuple, wh.table(name).collect())) == Counter(map(tuple, other.table(name).collect()))
+    assert Counter(rows_by_level(wh).collect()) == Counter(rows_by_level(other).collect())
+
+
 RELOAD = """
 import sys
 from pyspark.sql import SparkSession
