@@ -1,10 +1,9 @@
-"""Graph operators: co-occurrence counts, connected components, PageRank.
+"""Graph operators: items that share groups, connected components, PageRank.
 
-Co-occurrence.  Two items that share at least ``t`` groups share one outside of
-any ``t - 1`` groups.  So the largest groups, whose pairs are by far the most
-numerous, never make pairs: every item carries a bit for each of them, and two
-items' common bits are added to the groups that the others count.  Members of
-the other groups meet block by block, which bounds the pairs of a join key.
+Shared groups.  Items are spread over blocks, and every two blocks meet in one
+task, which counts there how many groups their items share.  So only the
+memberships travel, once for each block; the pairs, which grow with the square
+of a group's size, never leave the task unless they share enough groups.
 
 Components and PageRank iterate DataFrame joins and aggregations; lineage is
 cut with tables or reliable checkpoints in the cluster's checkpoint folder.
@@ -12,15 +11,26 @@ cut with tables or reliable checkpoints in the cluster's checkpoint folder.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from math import ceil, sqrt
+from typing import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.session import ensure_checkpoint_dir, forget, stored
 
-#: Members of a group that meet others at a time, on average.
-BLOCK = 1024
-#: Large groups that fit the bits of a long.
-BITS = 63
+#: Items of a block, on average; small tables have smaller blocks, so that all cores have work.
+BLOCK = 1 << 15
+#: Items whose counts with a whole block are held at a time.
+STRIP = 256
+#: Common memberships counted at a time, about.
+PIECE = 1 << 22
+#: Groups with at least this share of a block are multiplied as a matrix, the largest first, up to so many.
+DENSE_SHARE, DENSE_GROUPS = 1 / 16, 512
 CHECKPOINT_EVERY = 10
 
 
@@ -29,40 +39,108 @@ def cooccurrence(pairs: DataFrame, group: str, item: str, min_count: int) -> Dat
 
     ``pairs`` holds (group, item) memberships; repeats and nulls are ignored.
     """
-    spark = pairs.sparkSession
+    return _meet(pairs, group, item, min_count, chains=False)
+
+
+def _meet(pairs: DataFrame, group: str, item: str, min_count: int, chains: bool) -> DataFrame:
     links = pairs.select(F.col(group).alias("g"), F.col(item).alias("item")).dropna().distinct()
     links = stored(links, "memberships")
-    sizes = links.groupBy("g").agg(F.count("*").alias("size"))
-    largest = sizes.orderBy(F.desc("size"), "g").limit(min(min_count - 1, BITS))
-    largest = largest.agg(F.collect_list("g").alias("all")).select(F.posexplode("all").alias("bit", "g"))
-    tagged = links.join(F.broadcast(largest), "g", "left")  # at most BITS rows; other groups have no bit
-    items = tagged.groupBy("item").agg(
-        F.count("*").alias("groups"),
-        F.coalesce(F.bit_or(F.expr("shiftleft(1L, bit)")), F.lit(0)).alias("bits"),
-    )
-    members = (
-        tagged.where("bit IS NULL")
-        .join(items.where(F.col("groups") >= min_count), "item")
-        .join(sizes, "g")
-        .select("g", "item", "bits", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
-        .withColumn("own", F.pmod(F.xxhash64("item"), "blocks").cast("int"))
-    )
-    members = stored(members, "group-members")
-    # A few rows make very many pairs, so their size must not decide on the number of tasks.
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    a = members.select(
-        "g", F.col("own").alias("x"), F.explode(F.sequence("own", F.col("blocks") - 1)).alias("y"), F.struct("item", "bits").alias("a")
-    ).repartition(tasks, "g", "x", "y")
-    b = members.select(
-        "g", F.explode(F.sequence(F.lit(0), "own")).alias("x"), F.col("own").alias("y"), F.struct("item", "bits").alias("b")
-    ).repartition(tasks, "g", "x", "y")
-    met = a.join(b, ["g", "x", "y"]).where("x < y or a.item < b.item")
-    counted = met.groupBy(
-        F.least("a.item", "b.item").alias("item_a"),
-        F.greatest("a.item", "b.item").alias("item_b"),
-        F.bit_count(F.col("a.bits").bitwiseAND(F.col("b.bits"))).alias("common"),
-    ).agg(F.count("*").alias("others"))
-    return counted.select("item_a", "item_b", (F.col("others") + F.col("common")).alias("n")).where(F.col("n") >= min_count)
+    # Stored, since a second evaluation could number the groups otherwise. Those of one member share nothing.
+    groups = links.groupBy("g").agg(F.count("*").alias("size")).where("size > 1")
+    groups = stored(groups.select("g", F.monotonically_increasing_id().alias("id")), "group-numbers")
+    items = links.join(groups, "g").groupBy("item").agg(F.collect_list("id").alias("groups"))
+    items = stored(items.where(F.size("groups") >= min_count), "item-groups")
+
+    cores = pairs.sparkSession.sparkContext.defaultParallelism
+    blocks = max(ceil(items.count() / BLOCK), ceil(sqrt(4 * cores)))
+    meeting = items.select(
+        "item",
+        "groups",
+        F.pmod(F.xxhash64("item"), F.lit(blocks)).cast("int").alias("own"),
+        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other"),
+    ).select("item", "groups", "own", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
+    # Few bytes make much work, so their size must not decide on the number of tasks.
+    met = meeting.repartition(2 * blocks * blocks, "x", "y").groupBy("x", "y")
+    kind = links.schema["item"].dataType.simpleString()
+    return met.applyInArrow(_shared_groups(min_count, chains), f"item_a {kind}, item_b {kind}, n long")
+
+
+def _shared_groups(min_count: int, chains: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The function that counts the groups shared by the items of two blocks."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # In the order of the ids, a pair's smaller item has the smaller position.
+        table = pa.Table.from_batches(batches).sort_by("item").combine_chunks()
+        items = table["item"].combine_chunks()
+        lists = table["groups"].combine_chunks()
+        own, x, y = (table[name].to_numpy() for name in ("own", "x", "y"))
+        lengths = pc.list_value_length(lists).to_numpy(zero_copy_only=False)
+        numbers, groups = np.unique(pc.list_flatten(lists).to_numpy(), return_inverse=True)
+        member = np.repeat(np.arange(len(items)), lengths)
+        left, right = np.flatnonzero(own == x), np.flatnonzero(own == y)
+        if not len(left) or not len(right):
+            return
+
+        column = np.full(len(items), -1)
+        column[right] = np.arange(len(right))
+        inside = np.flatnonzero(column[member] >= 0)
+        inside = inside[np.argsort(groups[inside], kind="stable")]
+        columns = column[member[inside]]  # by group
+        sizes = np.bincount(groups[inside], minlength=len(numbers))
+        starts = np.cumsum(sizes) - sizes
+
+        large = np.argsort(-sizes, kind="stable")[:DENSE_GROUPS]
+        large = large[sizes[large] >= max(1, DENSE_SHARE * len(right))]
+        place = np.full(len(numbers), -1)
+        place[large] = np.arange(len(large))
+        dense = np.zeros((len(large), len(right)), np.float32)
+        for at, g in enumerate(large):
+            dense[at, columns[starts[g] : starts[g] + sizes[g]]] = 1
+
+        ends = np.cumsum(lengths)
+        component = np.arange(len(items))
+        for begin in range(0, len(left), STRIP):
+            strip = left[begin : begin + STRIP]
+            held = np.concatenate([groups[ends[i] - lengths[i] : ends[i]] for i in strip])
+            row = np.repeat(np.arange(len(strip)), lengths[strip])
+            is_large = place[held] >= 0
+            having = np.zeros((len(strip), len(large)), np.float32)
+            having[row[is_large], place[held[is_large]]] = 1
+            common = (having @ dense).astype(np.int64).ravel()
+            row, held = row[~is_large], held[~is_large]
+            piece = np.cumsum(sizes[held]) // PIECE
+            for cut in np.split(np.arange(len(held)), np.flatnonzero(np.diff(piece)) + 1):
+                n = sizes[held[cut]]
+                into = np.repeat(starts[held[cut]] - np.cumsum(n) + n, n) + np.arange(n.sum())
+                common += np.bincount(np.repeat(row[cut] * len(right), n) + columns[into], minlength=len(common))
+            rows, found = np.divmod(np.flatnonzero(common >= min_count), len(right))
+            n = common[rows * len(right) + found]
+            a, b = strip[rows], right[found]
+            new = a < b if x[0] == y[0] else np.ones(len(a), bool)
+            if chains:
+                new &= _joining(a, b, component)
+            a, b, n = a[new], b[new], n[new]
+            yield pa.RecordBatch.from_arrays(
+                [items.take(pa.array(np.minimum(a, b))), items.take(pa.array(np.maximum(a, b))), pa.array(n)],
+                ["item_a", "item_b", "n"],
+            )
+
+    return count
+
+
+def _joining(a: np.ndarray, b: np.ndarray, component: np.ndarray) -> np.ndarray:
+    """Which of the pairs, sorted by ``a``, join two components; ``component`` is brought up to date."""
+    joins = np.zeros(len(a), bool)
+    bounds = np.flatnonzero(np.diff(a, prepend=-1, append=-1)) if len(a) else []
+    for begin, end in zip(bounds[:-1], bounds[1:]):
+        own = component[a[begin]]
+        others = component[b[begin:end]]
+        if (others == own).all():
+            continue
+        labels, first = np.unique(others, return_index=True)
+        joins[begin + first[labels != own]] = True
+        component[np.isin(component, labels)] = own
+    return joins
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -140,3 +140,11 @@ def test_shared_groups_match_brute_force(spark, monkeypatch, block, least):
                 if a < b:
                     want[(a, b)] = want.get((a, b), 0) + 1
     assert got == {k: v for k, v in want.items() if v >= least}
+
+
+def test_pairs_of_items_are_counted_where_they_meet(spark):
+    from cadenza.operators.graphs import cooccurrence
+
+    df = spark.range(40).selectExpr("id % 8 AS g", "id % 5 AS item")
+    plan = cooccurrence(df, "g", "item", 2)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1  # of the memberships; none of the pairs
