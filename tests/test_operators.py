@@ -148,3 +148,19 @@ def test_pairs_of_items_are_counted_where_they_meet(spark):
     df = spark.range(40).selectExpr("id % 8 AS g", "id % 5 AS item")
     plan = cooccurrence(df, "g", "item", 2)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1  # of the memberships; none of the pairs
+
+
+def test_pagerank_computes_its_edges_once(spark):
+    from cadenza.operators.graphs import pagerank
+
+    seen = spark.sparkContext.accumulator(0)
+
+    def watched(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    rows = [(a, b, 1.0) for a in range(6) for b in range(a)]
+    edges = spark.createDataFrame(rows, "src int, dst int, weight double").mapInPandas(watched, "src int, dst int, weight double")
+    assert pagerank(edges).count() == 6
+    assert seen.value == len(rows)
