@@ -150,6 +150,25 @@ def test_pairs_of_items_are_counted_where_they_meet(spark):
     assert plan.count("Exchange hashpartitioning") == 1  # of the memberships; none of the pairs
 
 
+def test_links_of_crowded_groups_stay_few(spark):
+    from cadenza.operators.graphs import cooccurrence_links
+
+    # Two crowds, each sharing three groups, and items that share too few with them.
+    rows = [(g, i) for i in range(300) for g in range(3)] + [(g, i) for i in range(300, 500) for g in range(3, 6)]
+    rows += [(i % 6, i) for i in range(500, 520)]
+    links = cooccurrence_links(spark.createDataFrame(rows, "g int, item int"), "g", "item", 2).collect()
+    assert len(links) < 500 * 20
+    assert all(r.n == 3 for r in links)
+    low = list(range(520))
+    for _ in range(520):
+        before = list(low)
+        for r in links:
+            low[r.item_a] = low[r.item_b] = min(low[r.item_a], low[r.item_b])
+        if low == before:
+            break
+    assert low == [0] * 300 + [300] * 200 + list(range(500, 520))
+
+
 def test_pagerank_computes_its_edges_once(spark):
     from cadenza.operators.graphs import pagerank
 
