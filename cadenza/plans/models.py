@@ -9,7 +9,12 @@ are cut from the features with a per-account cut-off joined back to the log.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
+from math import ceil
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -17,7 +22,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza.functions.timeparts import ms_to_timestamp, utc_day
@@ -30,6 +35,11 @@ log = logging.getLogger(__name__)
 CANCEL_PAGE = "Cancellation Confirmation"
 SUBMIT_UPGRADE_PAGE = "Submit Upgrade"
 
+#: Users and songs that meet in one task when songs are recommended, at most on average.
+USER_BLOCK, ITEM_BLOCK = 1 << 16, 1 << 18
+#: Users whose scores are held at a time, and neighbouring scores that are searched together.
+USERS_AT_ONCE, RUN = 32, 256
+
 # Pages whose visit counts describe behaviour: the log's page vocabulary.
 BEHAVIOUR_PAGES = (
     "NextSong",
@@ -242,9 +252,7 @@ def _model_songs(counts: DataFrame, n: int, rank: int, seed: int) -> DataFrame:
     """(user_id, rank, song_id, score): up to ``n`` unplayed songs for each account of ``counts``.
 
     Song ids get dense integer indices from ``zipWithIndex`` over the
-    distinct ids (distributed, no driver-side label list).  Each account's
-    candidates are widened until ``n`` unplayed songs remain, so heavy
-    listeners still get a full list.
+    distinct ids (distributed, no driver-side label list).
     """
     spark = counts.sparkSession
     if counts.isEmpty():
@@ -266,23 +274,89 @@ def _model_songs(counts: DataFrame, n: int, rank: int, seed: int) -> DataFrame:
         coldStartStrategy="drop",
     )
     model = als.fit(ratings)
-    played = ratings.select("user_id", "item")
-    per_user = played.groupBy("user_id").agg(F.count("*").alias("n_played")).checkpoint()
-    total_items = index.count()
-    # Accounts are grouped by powers of two of what they played, so no list is
-    # much longer than its account needs and none is cut short by played songs.
-    widest = per_user.agg(F.max("n_played")).first()[0]
-    tiers = []
-    for power in range(int(widest).bit_length()):
-        group = per_user.where((F.col("n_played") >= 1 << power) & (F.col("n_played") < 2 << power))
-        tiers.append((group, min(total_items, n + (2 << power))))
-    recs = None
-    for users, k in tiers:
-        part = model.recommendForUserSubset(users.select("user_id"), k)
-        recs = part if recs is None else recs.unionByName(part)
-    recs = recs.select("user_id", F.explode("recommendations").alias("r"))
-    recs = recs.select("user_id", F.col("r.item").alias("item"), F.col("r.rating").alias("score"))
-    fresh = recs.join(played, ["user_id", "item"], "left_anti")
+    best = best_unplayed(model.userFactors, model.itemFactors, ratings.select(F.col("user_id").alias("id"), "item"), n)
     w = Window.partitionBy("user_id").orderBy(F.desc("score"), "item")
-    top = fresh.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+    top = best.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
     return top.join(index, "item").select("user_id", F.col("rank").cast("int"), "song_id", F.col("score").cast("double"))
+
+
+def best_unplayed(users: DataFrame, items: DataFrame, played: DataFrame, n: int) -> DataFrame:
+    """(user_id, item, score): for each user, the ``n`` best items it has not played of every block of items.
+
+    ``users`` and ``items`` hold factors (id, features), ``played`` pairs (id,
+    item) of them.  A block of users meets a block of items in one task, which
+    leaves out what was played before it ranks.  So no list is longer than
+    ``n``, however much a user has played.
+    """
+    n_items, n_users = items.count(), users.count()
+    cores = users.sparkSession.sparkContext.defaultParallelism
+    item_blocks = ceil(n_items / ITEM_BLOCK)
+    user_blocks = max(ceil(n_users / USER_BLOCK), ceil(3 * cores / item_blocks))
+
+    def block(column: str, blocks: int) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(blocks)).cast("int")
+
+    def each(blocks: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+    asking = users.select(block("id", user_blocks).alias("u"), each(item_blocks).alias("i"), "id", "features", F.lit(None).cast("int").alias("item"))
+    known = played.select(
+        block("id", user_blocks).alias("u"), block("item", item_blocks).alias("i"), "id", F.lit(None).cast("array<float>").alias("features"), "item"
+    )
+    offered = items.select(each(user_blocks).alias("u"), block("id", item_blocks).alias("i"), "id", "features")
+    # Few bytes make much work, so their size must not decide on the number of tasks.
+    tasks = 2 * user_blocks * item_blocks
+    left = asking.unionByName(known).repartition(tasks, "u", "i").groupBy("u", "i")
+    right = offered.repartition(tasks, "u", "i").groupBy("u", "i")
+    return left.cogroup(right).applyInArrow(_ranked(n), "user_id int, item int, score float")
+
+
+def _ranked(n: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """The function that ranks a block of items for a block of users."""
+
+    def matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """Ids in ascending order and their factors."""
+        ids = table["id"].to_numpy()
+        factors = pc.list_flatten(table["features"]).to_numpy().reshape(len(ids), -1)
+        order = np.argsort(ids)
+        return ids[order], factors[order]
+
+    def rank(users: pa.Table, items: pa.Table) -> pa.Table:
+        is_pair = pc.is_valid(users["item"])
+        pairs, asking = users.filter(is_pair), users.filter(pc.invert(is_pair))
+        found = []
+        if len(asking) and len(items):
+            ids, wishes = matrix(asking)
+            item_ids, offers = matrix(items)
+            width = -(-len(item_ids) // RUN) * RUN
+            offers = np.pad(offers, ((0, width - len(item_ids)), (0, 0))).T
+            row = np.searchsorted(ids, pairs["id"].to_numpy())
+            order = np.argsort(row, kind="stable")
+            row, column = row[order], np.searchsorted(item_ids, pairs["item"].to_numpy())[order]
+            for begin in range(0, len(ids), USERS_AT_ONCE):
+                scores = wishes[begin : begin + USERS_AT_ONCE] @ offers
+                scores[:, len(item_ids) :] = -np.inf
+                a, b = np.searchsorted(row, [begin, begin + USERS_AT_ONCE])
+                scores[row[a:b] - begin, column[a:b]] = -np.inf
+                who, what = largest(scores, n)
+                score = scores[who, what]
+                real = score > -np.inf
+                found.append((ids[begin + who[real]], item_ids[what[real]], score[real]))
+        columns = [np.concatenate(c) for c in zip(*found)] if found else [[], [], []]
+        types = (pa.int32(), pa.int32(), pa.float32())
+        return pa.table([pa.array(c, t) for c, t in zip(columns, types)], ["user_id", "item", "score"])
+
+    return rank
+
+
+def largest(scores: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of each row's ``n`` largest values, of equal ones the first; rows are a multiple of ``RUN`` long.
+
+    They lie in the ``n`` runs of columns with the largest maxima, so only those are sorted.
+    """
+    runs = scores.reshape(len(scores), -1, RUN)
+    best = np.sort(np.argsort(-runs.max(axis=2), axis=1, kind="stable")[:, :n], axis=1)
+    columns = (best[:, :, None] * RUN + np.arange(RUN)).reshape(len(scores), -1)
+    order = np.argsort(-np.take_along_axis(scores, columns, axis=1), axis=1, kind="stable")[:, :n]
+    columns = np.take_along_axis(columns, order, axis=1)
+    return np.repeat(np.arange(len(scores)), columns.shape[1]), columns.ravel()

@@ -183,3 +183,27 @@ def test_pagerank_computes_its_edges_once(spark):
     edges = spark.createDataFrame(rows, "src int, dst int, weight double").mapInPandas(watched, "src int, dst int, weight double")
     assert pagerank(edges).count() == 6
     assert seen.value == len(rows)
+
+
+def test_best_unplayed_songs_match_a_full_ranking(spark, monkeypatch):
+    import numpy as np
+
+    from cadenza.plans import models
+
+    monkeypatch.setattr(models, "ITEM_BLOCK", 200)
+    rnd = np.random.default_rng(4)
+    # Small whole numbers, so that many scores are equal.
+    users, items = rnd.integers(-3, 4, (30, 3)), rnd.integers(-3, 4, (700, 3))
+    played = {(u, int(i)) for u in range(30) for i in rnd.choice(700, 690 if u == 7 else 5 * u, replace=False)}
+
+    def factors(rows):
+        return spark.createDataFrame([(i, [float(x) for x in r]) for i, r in enumerate(rows)], "id int, features array<float>")
+
+    found = models.best_unplayed(factors(users), factors(items), spark.createDataFrame(sorted(played), "id int, item int"), 12)
+    got = {u: [] for u in range(30)}
+    for r in found.collect():
+        got[r.user_id].append((-r.score, r.item))
+    assert len(found.columns) == 3 and max(map(len, got.values())) <= 12 * 4
+    for u in range(30):
+        every = sorted((-float(users[u] @ items[i]), i) for i in range(700) if (u, i) not in played)
+        assert sorted(got[u])[:12] == every[:12]
