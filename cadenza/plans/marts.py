@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cadenza import schemas
 from cadenza.functions.timeparts import ms_to_second, utc_day, weekday_sunday0
 from cadenza.operators.lookup import lookup_join
+from cadenza.operators.partitioning import gathered
 from cadenza.plans.activity import canonical_artists
 from cadenza.plans.listening import link_plays_to_catalog
 from cadenza.plans.merges import latest_profiles
@@ -24,21 +25,23 @@ CUBE = ("month", "level", "gender", "location")
 def listening_cube(events: DataFrame) -> DataFrame:
     """Plays, listeners, songs and seconds for every combination of month, level, gender and location, with all subtotals.
 
-    Each measure is first reduced to one row for each combination and counted
-    thing, so that only those rows are multiplied for the subtotals.
+    All rows of a listener or song lie in one task, which counts it there once
+    for each subtotal.  So only counts travel, and not the multiplied rows.
     """
     day = utc_day("ts")
     p = plays(events).withColumn("month", F.year(day) * 12 + F.month(day) - 1)
 
-    def subtotals(rows: DataFrame, **measures: Column) -> DataFrame:
-        return rows.cube(*CUBE).agg(F.grouping_id().alias("left_out"), *(m.alias(name) for name, m in measures.items()))
+    def distinct(name: str, rows: DataFrame, *thing: str) -> DataFrame:
+        each = gathered(rows, *thing).distinct().select(F.expr("explode(sequence(0L, 15L))").alias("left_out"), *CUBE, *thing)
+        kept = (F.when(F.col("left_out").bitwiseAND(8 >> i) == 0, F.col(c)).alias(c) for i, c in enumerate(CUBE))
+        return each.select("left_out", *kept, *thing).distinct().groupBy("left_out", *CUBE).agg(F.count(F.lit(1)).alias(name))
 
     sums = p.groupBy(*CUBE).agg(F.count(F.lit(1)).alias("n"), F.sum("length").alias("s"))
     listeners = p.where("userId IS NOT NULL").select(*CUBE, "userId").distinct()
-    songs = p.where("artist IS NOT NULL AND song IS NOT NULL").select(*CUBE, "artist", "song").distinct()
-    parts = subtotals(sums, plays=F.sum("n"), listen_seconds=F.sum("s"))
-    parts = parts.unionByName(subtotals(listeners, listeners=F.count_distinct("userId")), allowMissingColumns=True)
-    parts = parts.unionByName(subtotals(songs, songs=F.count_distinct("artist", "song")), allowMissingColumns=True)
+    songs = p.where("artist IS NOT NULL AND song IS NOT NULL").select(*CUBE, "artist", "song")
+    parts = sums.cube(*CUBE).agg(F.grouping_id().alias("left_out"), F.sum("n").alias("plays"), F.sum("s").alias("listen_seconds"))
+    parts = parts.unionByName(distinct("listeners", listeners, "userId"), allowMissingColumns=True)
+    parts = parts.unionByName(distinct("songs", songs, "artist", "song"), allowMissingColumns=True)
     measures = [F.coalesce(F.sum(m), F.lit(0)).alias(m) for m in ("plays", "listeners", "songs", "listen_seconds")]
     used = (F.when(F.col("left_out").bitwiseAND(8 >> i) == 0, F.lit(name)) for i, name in enumerate(CUBE))
     return parts.groupBy("left_out", *CUBE).agg(*measures).select(

@@ -207,3 +207,24 @@ def test_best_unplayed_songs_match_a_full_ranking(spark, monkeypatch):
     for u in range(30):
         every = sorted((-float(users[u] @ items[i]), i) for i in range(700) if (u, i) not in played)
         assert sorted(got[u])[:12] == every[:12]
+
+
+def test_parts_of_stored_tables_keep_their_size(spark, monkeypatch, tmp_path):
+    from cadenza.operators import partitioning
+
+    spark.range(5000).repartition(1).write.parquet(str(tmp_path / "ids"))
+    ids = spark.read.parquet(str(tmp_path / "ids"))
+    few = partitioning.gathered(ids, "id").rdd.getNumPartitions()
+    monkeypatch.setattr(partitioning, "PART_BYTES", 100)
+    assert few == spark.sparkContext.defaultParallelism < partitioning.gathered(ids, "id").rdd.getNumPartitions()
+
+
+def test_cube_counts_distinct_things_where_they_lie(spark):
+    from cadenza import schemas
+    from cadenza.plans.marts import listening_cube
+
+    plan = listening_cube(spark.createDataFrame([], schemas.LOG_SCHEMA))._jdf.queryExecution().executedPlan().toString()
+    moves = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    # Multiplied rows never travel with what they count.
+    assert not [line for line in moves if "left_out" in line and ("userId" in line or "song" in line)]
+    assert not [line for line in moves if "spark_grouping_id" in line and ("userId" in line or "song" in line)]
