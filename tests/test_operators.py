@@ -219,6 +219,17 @@ def test_parts_of_stored_tables_keep_their_size(spark, monkeypatch, tmp_path):
     assert few == spark.sparkContext.defaultParallelism < partitioning.gathered(ids, "id").rdd.getNumPartitions()
 
 
+def test_log_rows_are_spread_before_they_are_grouped(spark):
+    from cadenza import schemas
+    from cadenza.plans import activity
+
+    events = spark.createDataFrame([], schemas.LOG_SCHEMA)
+    for query in (activity.song_transitions,):
+        plan = query(events)._jdf.queryExecution().executedPlan().toString().splitlines()
+        first = next(line for line in reversed(plan) if "Exchange" in line or "Aggregate" in line)
+        assert "Exchange" in first, query.__name__
+
+
 def test_cube_counts_distinct_things_where_they_lie(spark):
     from cadenza import schemas
     from cadenza.plans.marts import listening_cube
