@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cadenza.functions.timeparts import epoch
 from cadenza.operators.lookup import lookup_join
+from cadenza.operators.partitioning import gathered
 from cadenza.plans.star import plays
 
 HOUR, DAY, WEEK = 3600, 86_400, 168
@@ -214,7 +215,8 @@ def account_survival_curve(events: DataFrame) -> DataFrame:
 
 def session_abandonment(events: DataFrame) -> DataFrame:
     """By hour of day, sessions by their first skip-like page, and how many of them end within two plays after it."""
-    rows = events.where("sessionId IS NOT NULL AND ts IS NOT NULL").distinct().select("userId", "sessionId", "ts", "page")
+    # Spread before copies are dropped, since a stored file can hold far more than a task's memory.
+    rows = gathered(events.where("sessionId IS NOT NULL AND ts IS NOT NULL"), "userId", "sessionId").distinct().select("userId", "sessionId", "ts", "page")
     skips = rows.where(F.col("page").isin("Thumbs Down", "Logout"))
     skips = skips.groupBy(F.col("userId").alias("skip_user"), F.col("sessionId").alias("skip_session")).agg(F.min("ts").alias("skipped"))
     same = F.col("userId").eqNullSafe(F.col("skip_user")) & (F.col("sessionId") == F.col("skip_session")) & (F.col("ts") > F.col("skipped"))

@@ -221,10 +221,10 @@ def test_parts_of_stored_tables_keep_their_size(spark, monkeypatch, tmp_path):
 
 def test_log_rows_are_spread_before_they_are_grouped(spark):
     from cadenza import schemas
-    from cadenza.plans import activity
+    from cadenza.plans import activity, listening
 
     events = spark.createDataFrame([], schemas.LOG_SCHEMA)
-    for query in (activity.song_transitions,):
+    for query in (activity.song_transitions, listening.session_abandonment):
         plan = query(events)._jdf.queryExecution().executedPlan().toString().splitlines()
         first = next(line for line in reversed(plan) if "Exchange" in line or "Aggregate" in line)
         assert "Exchange" in first, query.__name__
