@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.functions.timeparts import utc_day
+from cadenza.operators.partitioning import gathered
 from cadenza.plans.star import plays
 
 # Relative standard deviation of the HyperLogLog++ estimates.
@@ -32,8 +33,9 @@ def approx_listeners_per_artist(events: DataFrame, rsd: float = DISTINCT_RSD) ->
 
 def approx_songs_per_user(events: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     rows = plays(events).where(F.col("userId").isNotNull() & F.col("artist").isNotNull() & F.col("song").isNotNull())
-    song = F.xxhash64("artist", "song")
-    return rows.groupBy(F.col("userId").alias("user_id")).agg(F.approx_count_distinct(song, rsd).alias("songs_estimate"))
+    # An account's registers take kilobytes, so each account's plays are gathered first and no task keeps those of all accounts.
+    rows = rows.select(F.col("userId").alias("user_id"), F.xxhash64("artist", "song").alias("heard"))
+    return gathered(rows, "user_id").groupBy("user_id").agg(F.approx_count_distinct("heard", rsd).alias("songs_estimate"))
 
 
 def approx_session_length_quantiles(
