@@ -224,7 +224,7 @@ def test_log_rows_are_spread_before_they_are_grouped(spark):
     from cadenza.plans import activity, estimates, listening
 
     events = spark.createDataFrame([], schemas.LOG_SCHEMA)
-    for query in (activity.song_transitions, listening.session_abandonment, estimates.approx_songs_per_user):
+    for query in (activity.song_transitions, activity.duplicate_log_events, listening.session_abandonment, estimates.approx_songs_per_user):
         plan = query(events)._jdf.queryExecution().executedPlan().toString().splitlines()
         first = next(line for line in reversed(plan) if "Exchange" in line or "Aggregate" in line)
         assert "Exchange" in first, query.__name__
