@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cadenza.operators.keys import with_surrogate_key
-from cadenza.operators.lookup import lookup_join
+from cadenza.operators.lookup import frequent_rows, key_counts, lookup_join
 from cadenza.operators.sequences import time_bucket, with_previous, with_running_max
 
 
@@ -37,6 +37,18 @@ def test_salted_lookup_equals_plain_join(spark):
     assert _bag(anti) == _bag(facts.join(lookup, facts["k"] == lookup["lk"], "left_anti"))
 
 
+def test_facts_of_frequent_keys_meet_a_large_lookup_without_a_shuffle(spark):
+    facts = _skewed(spark)
+    lookup = spark.createDataFrame([("hot", 1), ("hot", 2), (None, 4)] + [(f"k{i}", i) for i in range(2, 400)], "lk string, x int")
+    frequent = frequent_rows(key_counts(facts, ["k"]), lookup, ["k"], ["lk"], 70)
+    assert _bag(frequent) == [("hot", "hot", 1), ("hot", "hot", 2)]
+    # A quarter of 4,000 bytes holds the hot key and some others, but not the whole lookup table.
+    for how in ("left", "inner"):
+        got = lookup_join(facts, lookup, ["k"], ["lk"], how=how, broadcast_bytes=4000, salt_buckets=8, max_hot=20)
+        assert _bag(got) == _bag(facts.join(lookup, facts["k"] == lookup["lk"], how))
+        assert "Union" in got._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_bucketed_lag_equals_single_window_lag(spark):
     df = _skewed(spark).where(F.col("k").isNotNull())
     w = Window.partitionBy("k").orderBy("ts", "v")
