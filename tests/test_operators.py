@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from cadenza.operators.keys import with_surrogate_key
 from cadenza.operators.lookup import frequent_rows, key_counts, lookup_join
 from cadenza.operators.sequences import time_bucket, with_previous, with_running_max
+from cadenza.plans.warehouse import sorted_by_session
+from cadenza.schemas import LOG_COLUMN_NAMES, LOG_SCHEMA
 
 
 def _bag(df):
@@ -37,6 +39,18 @@ def test_salted_lookup_equals_plain_join(spark):
     assert _bag(anti) == _bag(facts.join(lookup, facts["k"] == lookup["lk"], "left_anti"))
 
 
+def test_log_is_sorted_before_it_is_shuffled(spark):
+    # Made-up log rows; seven sessions take turns and some rows have none.
+    rows = [tuple(None if n == "sessionId" and i % 9 == 0 else i % 7 if n in ("sessionId", "userId") else None for n in LOG_COLUMN_NAMES) for i in range(500)]
+    events = spark.createDataFrame(rows, LOG_SCHEMA)
+    got = sorted_by_session(events)
+    assert got.columns == events.columns and _bag(got) == _bag(events)
+    parts = [[-1 if r.sessionId is None else r.sessionId for r in part] for part in got.rdd.glom().collect()]
+    assert sum(parts, []) == sorted(sum(parts, []))
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Sort [sessionId") == 2 and plan.index("Sort [") < plan.index("RepartitionByExpression") < plan.rindex("Sort [")
+
+
 def test_facts_of_frequent_keys_meet_a_large_lookup_without_a_shuffle(spark):
     facts = _skewed(spark)
     lookup = spark.createDataFrame([("hot", 1), ("hot", 2), (None, 4)] + [(f"k{i}", i) for i in range(2, 400)], "lk string, x int")
