@@ -25,6 +25,8 @@ LOG_QUARANTINE, SONG_QUARANTINE, TAKEN_FILES = "log_quarantine", "song_quarantin
 ROWS_BY_FILE = "staged_rows_by_file"
 #: Ends the name of the batch that holds plays without a catalog song.
 UNMATCHED = ".unmatched"
+#: A refresh joins its files and songs many times, and what is broadcast passes the driver each time; larger tables are shuffled.
+REFRESH_BROADCAST_BYTES = 8 << 20
 
 
 def create_delivery_tables(wh: Warehouse) -> None:
@@ -96,11 +98,12 @@ def _not_taken(wh: Warehouse, delivered: DataFrame, kind: str) -> DataFrame:
     """Paths of delivered files that no finished load took in, fixed before this one records them."""
     taken = wh.spark.table(wh.qualified(TAKEN_FILES)).where(F.col("kind") == kind).select(F.col("file_path").alias("taken_path"))
     found = delivered.select("file_path").distinct()
-    return lookup_join(found, taken, ["file_path"], ["taken_path"], how="left_anti").checkpoint()
+    return lookup_join(found, taken, ["file_path"], ["taken_path"], how="left_anti", broadcast_bytes=REFRESH_BROADCAST_BYTES).checkpoint()
 
 
 def _of(delivered: DataFrame, paths: DataFrame) -> DataFrame:
-    return lookup_join(delivered, paths.withColumnRenamed("file_path", "new_path"), ["file_path"], ["new_path"], how="left_semi")
+    new_paths = paths.withColumnRenamed("file_path", "new_path")
+    return lookup_join(delivered, new_paths, ["file_path"], ["new_path"], how="left_semi", broadcast_bytes=REFRESH_BROADCAST_BYTES)
 
 
 def refresh_star(wh: Warehouse, lines: DataFrame, paths: list[str], files: DataFrame) -> None:
@@ -126,9 +129,10 @@ def refresh_star(wh: Warehouse, lines: DataFrame, paths: list[str], files: DataF
         old_events, old_songs = (staged("staging_events", new=False), staged("staging_songs", new=False))
         all_songs = wh.table("staging_songs")
 
-        matched = star.songplay_rows(events, all_songs, "inner").unionByName(star.songplay_rows(old_events, songs, "inner"))
+        most = REFRESH_BROADCAST_BYTES
+        matched = star.songplay_rows(events, all_songs, "inner", most).unionByName(star.songplay_rows(old_events, songs, "inner", most))
         wh.append_songplays(matched, load.id)
-        unmatched = star.songplay_rows(wh.table("staging_events"), all_songs).where(F.col("song_id").isNull())
+        unmatched = star.songplay_rows(wh.table("staging_events"), all_songs, "left", most).where(F.col("song_id").isNull())
         load.replaced += [("songplays", b) for b in wh.batches("songplays") if b.endswith(UNMATCHED)]
         wh.append_songplays(unmatched, load.id + UNMATCHED)
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cadenza.jobs import loading
 from cadenza.jobs.common import new_warehouse
+from cadenza.operators import lookup
 from cadenza.plans.deliveries import erase_accounts, load_delivery, refresh_star, replace_logs, rows_by_level
 from cadenza.plans.warehouse import StopRequested, Warehouse
 from cadenza.schemas import LOG_COLUMN_NAMES, STAR_TABLES
@@ -98,6 +99,19 @@ def test_refreshes_in_any_order_equal_one_build(spark, whole, monkeypatch):
     assert star_rows(wh) == whole
 
 
+def test_refresh_does_not_broadcast_large_tables(spark, whole, monkeypatch):
+    measured, limits = lookup.measured_bytes, []
+    # Tables of a few rows count as 16 MB, and what is broadcast of them as frequent keys is noted.
+    monkeypatch.setattr(lookup, "measured_bytes", lambda df: measured(df) and 16 << 20)
+    frequent = lookup.frequent_rows
+    monkeypatch.setattr(lookup, "frequent_rows", lambda *args: limits.append(args[-1]) or frequent(*args))
+    wh = Warehouse(spark, fresh_dir(spark, "refresh-large"))
+    refresh_star(wh, log_table(spark, {"log/1": LOGS["log/1"]}), PATHS, song_table(spark, {"songs/a": SONGS["songs/a"]}))
+    refresh_star(wh, log_table(spark, LOGS), PATHS, song_table(spark, SONGS))
+    assert star_rows(wh) == whole
+    assert len(limits) >= 5 and max(limits) <= 2 << 20
+
+
 def stop(*_):
     raise StopRequested
 
