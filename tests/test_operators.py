@@ -63,6 +63,19 @@ def test_facts_of_frequent_keys_meet_a_large_lookup_without_a_shuffle(spark):
         assert "Union" in got._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_log_is_shuffled_in_compressed_blocks(spark):
+    # Made-up log rows: more than one partition and block, sessions across their bounds, some rows without one.
+    ids = spark.range(0, 90_000, numPartitions=3)
+    session = F.when(F.col("id") % 11 > 0, (F.col("id") * 7919 % 5000).cast("int"))
+    given = {"sessionId": session, "ts": F.col("id"), "userAgent": F.concat(F.lit("agent "), F.col("id") % 5), "length": F.col("id") / 7}
+    events = ids.select(*[given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in LOG_SCHEMA.fields])
+    got = sorted_by_session(events)
+    assert "block" in got._jdf.queryExecution().optimizedPlan().toString()
+    assert got.exceptAll(events).isEmpty() and events.exceptAll(got).isEmpty()
+    parts = [[-1 if r[0] is None else r[0] for r in part] for part in got.select("sessionId").rdd.glom().collect()]
+    assert len([p for p in parts if p]) > 1 and sum(parts, []) == sorted(sum(parts, []))
+
+
 def test_bucketed_lag_equals_single_window_lag(spark):
     df = _skewed(spark).where(F.col("k").isNotNull())
     w = Window.partitionBy("k").orderBy("ts", "v")
