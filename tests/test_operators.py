@@ -63,6 +63,16 @@ def test_facts_of_frequent_keys_meet_a_large_lookup_without_a_shuffle(spark):
         assert "Union" in got._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_shuffled_facts_leave_their_text_keys_behind(spark):
+    facts = _skewed(spark)
+    lookup = spark.createDataFrame([("hot", 1), ("hot", 2), (None, 4)] + [(f"k{i}", i) for i in range(2, 400)], "lk string, x int")
+    for how in ("left", "inner"):
+        got = lookup_join(facts, lookup, ["k"], ["lk"], how=how, broadcast_bytes=0, salt_buckets=8, max_hot=20)
+        assert _bag(got) == _bag(facts.join(lookup, facts["k"] == lookup["lk"], how))
+        joins = [line for line in got.select("v", "x")._jdf.queryExecution().optimizedPlan().toString().splitlines() if "_lsalt" in line and "Join" in line]
+        assert joins and all("_hash" in line and "(k#" not in line for line in joins)
+
+
 def test_log_is_shuffled_in_compressed_blocks(spark):
     # Made-up log rows: more than one partition and block, sessions across their bounds, some rows without one.
     ids = spark.range(0, 90_000, numPartitions=3)
